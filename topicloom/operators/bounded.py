@@ -37,3 +37,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if count_upto(df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_bounded(df: DataFrame, bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a derived table whose row count is bounded by construction
+    (a capped vocabulary, classes x capped vocabulary); no counting job."""
+    return F.broadcast(df) if bound <= max_rows else df

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique (not yet existing) folder path under the shared root."""
     root = shared_root(spark)
     return root.rstrip("/") + "/" + f"{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where a job reads an expensive intermediate (the labelled corpus,
+    TF-IDF features) in several branches: the data is computed once, and a
+    lost executor re-reads the files instead of recomputing the text pipeline.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
