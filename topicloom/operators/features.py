@@ -23,6 +23,15 @@ TERM_TOKEN_PATTERN = "[\\p{L}\\p{N}_]{2,}"
 
 PAD, UNK = "<PAD>", "<UNK>"
 
+# The same unigram/bigram terms as :func:`ngram_terms`, as an MLlib
+# SQLTransformer statement over a text column (``{text}``).
+TERMS_SQL = (
+    "SELECT *, concat(_t, transform(slice(_t, 2, greatest(size(_t), 1)), "
+    "(x, i) -> concat(_t[i], ' ', x))) AS terms FROM ("
+    "SELECT *, regexp_extract_all(lower(coalesce({text}, '')), '[\\\\p{{L}}\\\\p{{N}}_]{{2,}}', 0) AS _t "
+    "FROM __THIS__)"
+)
+
 
 def term_tokens(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
