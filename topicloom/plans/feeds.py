@@ -87,12 +87,16 @@ def feeds_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- ingest --------------------------------------------------------------
 
+def merge_items(spark: SparkSession, poll_rows: DataFrame, store_path: str) -> DataFrame:
+    """Merge the RSS items of ``poll_rows`` into the store; returns the appended rows."""
+    return ig.merge(spark, store_path, fd.rss_items(poll_rows), "link", ARRIVAL, ARCHIVE_COLUMNS)
+
+
 def ingest_polls(spark: SparkSession, poll_rows: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
     """Merge the RSS items of ``poll_rows`` into the store; quarantine what could
     not be read. Returns the appended rows."""
     fd.rejected(poll_rows).write.mode("append").parquet(quarantine_path)
-    items = fd.rss_items(poll_rows)
-    return ig.merge(spark, store_path, items, "link", ARRIVAL, ARCHIVE_COLUMNS)
+    return merge_items(spark, poll_rows, store_path)
 
 
 def new_items_per_feed(appended: DataFrame) -> DataFrame:
@@ -138,7 +142,8 @@ def feed_snapshot_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- serving -------------------------------------------------------------
 
-def _entries_with_text(entries: DataFrame) -> DataFrame:
+def entries_with_text(entries: DataFrame) -> DataFrame:
+    """Entries with the HTML description turned into readable text."""
     return entries.withColumn("description", html_to_text("description"))
 
 
@@ -153,7 +158,7 @@ def preprocess_entries(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def preprocess_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = _entries_with_text(fd.feed_entries(polls(spark, data_dir)))
+    e = entries_with_text(fd.feed_entries(polls(spark, data_dir)))
     return preprocess_entries(e, corpus.dictionary(spark, data_dir)).select("poll_id", "entry_pos", "processed")
 
 
@@ -164,29 +169,47 @@ def period_filter(spark: SparkSession, data_dir: str, days: int | None = None,
 
 
 def require_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = _entries_with_text(fd.feed_entries(polls(spark, data_dir)))
+    e = entries_with_text(fd.feed_entries(polls(spark, data_dir)))
     return se.require_content(e).select("poll_id", "entry_pos", "title", "description")
 
 
+def serving_scorer(spark: SparkSession, data_dir: str):
+    """Fit the centroid model on the archive once and return a function that
+    adds prediction and confidence_score to an entries DataFrame.
+
+    The model's coefficient table and vocabulary are written once, so every
+    call (one per micro-batch in a stream) reads them instead of refitting.
+    """
+    f = modelling.tfidf_features(spark, data_dir)
+    coef = storage.materialize(sc.centroid_model(f.weights, f.train), "centroid_coef")
+    labels = sorted(r[0] for r in f.train.select("label").distinct().collect())
+    dictionary = storage.materialize(corpus.dictionary(spark, data_dir), "lemma_dictionary")
+    vocab = f.vocab
+
+    def score(entries: DataFrame) -> DataFrame:
+        processed = preprocess_entries(entries, dictionary)
+        keyed = processed.withColumn("doc_id", F.struct("poll_id", "entry_pos"))
+        terms = ft.ngram_terms(keyed, text="processed")
+        w = ft.tfidf_transform(terms, vocab, modelling.MAX_FEATURES)
+        label_arr = F.array(*[F.lit(int(x)) for x in labels]) if labels else F.array().cast("array<int>")
+        scores = sc.linear_scores(w, coef, keyed, label_arr, modelling.MAX_FEATURES)
+        scored = scores.select("doc_id", sc.argmax_label("scores").alias("prediction"),
+                               sc.softmax("scores").alias("_p"))
+        scored = scored.withColumn("confidence_score", F.element_at("_p", F.col("prediction") + 1)).drop("_p")
+        return keyed.join(scored, "doc_id").drop("doc_id")
+
+    return score
+
+
 def score_entries(spark: SparkSession, data_dir: str, entries: DataFrame) -> DataFrame:
     """Adds prediction and confidence_score from the centroid model fitted on
     the archive; each entry is scored once."""
-    f = modelling.tfidf_features(spark, data_dir)
-    coef = sc.centroid_model(f.weights, f.train)
-    processed = preprocess_entries(entries, corpus.dictionary(spark, data_dir))
-    keyed = processed.withColumn("doc_id", F.struct("poll_id", "entry_pos"))
-    terms = ft.ngram_terms(keyed, text="processed")
-    w = ft.tfidf_transform(terms, f.vocab, modelling.MAX_FEATURES)
-    scores = sc.linear_scores(w, coef, keyed, sc.class_labels(f.train), modelling.MAX_FEATURES)
-    scored = scores.select("doc_id", sc.argmax_label("scores").alias("prediction"),
-                           sc.softmax("scores").alias("_p"))
-    scored = scored.withColumn("confidence_score", F.element_at("_p", F.col("prediction") + 1)).drop("_p")
-    return keyed.join(scored, "doc_id").drop("doc_id")
+    return serving_scorer(spark, data_dir)(entries)
 
 
 def confident_topic_filter(spark: SparkSession, data_dir: str, target: int = 0,
                            threshold: float = 0.4) -> DataFrame:
-    e = _entries_with_text(fd.feed_entries(polls(spark, data_dir)))
+    e = entries_with_text(fd.feed_entries(polls(spark, data_dir)))
     s = score_entries(spark, data_dir, e)
     return se.confident(s, target, threshold).select("poll_id", "entry_pos", "prediction", "confidence_score")
 
@@ -198,7 +221,7 @@ def _cards(spark, data_dir, entries, target, threshold) -> DataFrame:
 
 
 def result_cards(spark: SparkSession, data_dir: str, target: int = 0, threshold: float = 0.4) -> DataFrame:
-    e = _entries_with_text(fd.feed_entries(polls(spark, data_dir)))
+    e = entries_with_text(fd.feed_entries(polls(spark, data_dir)))
     return _cards(spark, data_dir, e, target, threshold).select(*se.CARD_COLUMNS, "display_date")
 
 
@@ -219,6 +242,11 @@ def topic_search(spark: SparkSession, data_dir: str, target: int = 0, days: int
     """Newest entries confidently about topic ``target`` within the period."""
     e = latest_served_entries(spark, data_dir).withColumn("datetime", dates.parse_published("published"))
     e = se.period_filter(e, "datetime", days, as_of)
-    e = se.require_content(_entries_with_text(e))
+    e = se.require_content(entries_with_text(e))
     s = se.confident(score_entries(spark, data_dir, e), target, threshold)
     return se.newest_cards(se.result_cards(s), limit)
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The article store at ``path``."""
+    return spark.read.schema(ig.STORE_SCHEMA).parquet(path)

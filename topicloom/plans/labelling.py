@@ -87,13 +87,15 @@ def dedup_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(labelled corpus, label map). Corpus columns: doc_id, lemmatized_text,
     category_clean, label; label map: topic, label, first_id."""
-    over = overridden_corpus(spark, data_dir)
+    # The text pipeline runs once: label ids, the join back and the dedup all
+    # read the written intermediate instead of re-cleaning and re-lemmatising.
+    over = storage.materialize(overridden_corpus(spark, data_dir))
     label_dim = lb.encode_labels(over, "topic", "doc_id")
     labelled = lb.attach_labels(over, label_dim)
     dedup = lb.dedup_first(labelled, "lemmatized_text", "doc_id", ["topic", "label"])
     out = dedup.select("doc_id", "lemmatized_text", F.col("topic").alias("category_clean"),
                        F.col("label").cast("int").alias("label"))
-    return out, label_dim
+    return storage.materialize(out), label_dim
 
 
 def label_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators import evaluation as ev
 from topicloom.operators import features as ft
+from topicloom.operators import linear_solver as ls
 from topicloom.operators import models as md
 from topicloom.plans import modelling
 from topicloom.sources import storage
@@ -67,17 +68,29 @@ def class_weight_column(train: DataFrame) -> DataFrame:
     return train.join(F.broadcast(w), "label")
 
 
-def train_svm(spark: SparkSession, data_dir: str, c: float = 1.0, weighted: bool = False) -> DataFrame:
-    """One-vs-rest linear SVM coefficients for ``c``, optionally class-weighted."""
-    _, _, data = tfidf_vectors(spark, data_dir)
-    train = _train(data)
+def svm_rows(spark: SparkSession, data_dir: str, weighted: bool = False):
+    """(rows, n_features, labels): materialised sparse training rows of the
+    TF-IDF features, row weights balanced by class when ``weighted``."""
+    f = modelling.tfidf_features(spark, data_dir)
+    train = f.train
     if weighted:
-        train = class_weight_column(train)
-        n = train.agg(F.sum("weight")).first()[0]
-    else:
-        n = train.count()
-    model = md.fit_linear_svm(train, c, n, "weight" if weighted else None)
-    return md.ovr_coefficients(model, spark)
+        train = class_weight_column(train.withColumn("label", F.col("label").cast("int")))
+    sparse = ls.sparse_rows(f.weights.join(train.select("doc_id"), "doc_id", "left_semi"),
+                            train, row_weight="weight" if weighted else None)
+    parts = spark.sparkContext.defaultParallelism
+    rows = storage.materialize(sparse.repartition(parts), "svm_rows")
+    n_features = f.vocab.count()
+    labels = sorted(r[0] for r in train.select("label").distinct().collect())
+    return rows, n_features, labels
+
+
+def train_svm(spark: SparkSession, data_dir: str, c: float = 1.0, weighted: bool = False) -> DataFrame:
+    """One-vs-rest squared-hinge SVM coefficients (label, idx, coef; the bias
+    has idx NULL) fitted on the training rows for ``c``, optionally with
+    balanced class weights."""
+    rows, n_features, labels = svm_rows(spark, data_dir, weighted)
+    wmat = ls.fit_squared_hinge_ovr(rows, max(labels) + 1, n_features, c)
+    return ls.coefficient_rows(spark, wmat).where(F.col("label").isin(labels))
 
 
 def grid_search(spark: SparkSession, data_dir: str, grid: list[float] = md.C_GRID, k: int = 5,

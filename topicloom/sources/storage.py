@@ -35,12 +35,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return root.rstrip("/") + "/" + f"{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
 
     Used where a job reads an expensive intermediate (the labelled corpus,
-    TF-IDF features) in several branches: the data is computed once, and a
-    lost executor re-reads the files instead of recomputing the text pipeline.
+    TF-IDF features) in several branches: the data is computed exactly once
+    (a reliable ``checkpoint()`` of an uncached plan would compute it twice),
+    later branches read only the columns they need, and a lost executor
+    re-reads the files instead of recomputing the text pipeline.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
