@@ -193,7 +193,7 @@ def _feature_scale(rows: DataFrame, n_features: int, c: float) -> np.ndarray:
 
 
 def fit_squared_hinge_ovr(rows: DataFrame, n_classes: int, n_features: int, c: float,
-                          max_iter: int = 1000, gtol: float = 1e-6) -> np.ndarray:
+                          max_iter: int = 1000, gtol: float = 1e-6, ftol: float = 1e-13) -> np.ndarray:
     """Coefficient matrix (classes x (features + 1), bias last) of the
     one-vs-rest squared-hinge SVM over ``rows`` from :func:`sparse_rows`.
 
@@ -217,7 +217,7 @@ def fit_squared_hinge_ovr(rows: DataFrame, n_classes: int, n_features: int, c: f
             f, g = _loss_and_grad(spark, cached, w.reshape(shape), c)
             return f, g * inv
 
-        z, _ = lbfgs(fun, np.zeros(math.prod(shape)), max_iter=max_iter, gtol=gtol)
+        z, _ = lbfgs(fun, np.zeros(math.prod(shape)), max_iter=max_iter, gtol=gtol, ftol=ftol)
     finally:
         cached.unpersist()
     return (z * inv).reshape(shape)

@@ -17,7 +17,9 @@ from topicloom.operators.sequence import with_row_number
 # Substrings that mark site or agency names; literal text, not patterns.
 SITE_INDICATORS = [".ru", ".com", "http", "www", "ria", "lenta", "tass", "interfax"]
 
-_FREQ_ORDER = [F.col("n").desc(), F.col("first_doc").asc(), F.col("first_pos").asc()]
+def _freq_order() -> list:
+    """Most frequent first, then by first appearance."""
+    return [F.col("n").desc(), F.col("first_doc").asc(), F.col("first_pos").asc()]
 
 
 def word_occurrences(corpus: DataFrame, doc: str = "doc_id", text: str = "lemmatized_text") -> DataFrame:
@@ -42,8 +44,8 @@ def vocab_totals(counts: DataFrame) -> DataFrame:
 
 def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words, ties by first appearance; rank from 1."""
-    top = counts.orderBy(*_FREQ_ORDER).limit(n)
-    w = Window.orderBy(*_FREQ_ORDER)
+    top = counts.orderBy(*_freq_order()).limit(n)
+    w = Window.orderBy(*_freq_order())
     return top.select(F.row_number().over(w).alias("rank"), "word", "n")
 
 
@@ -58,7 +60,7 @@ def rare_words(counts: DataFrame, k: int = 20) -> DataFrame:
 
 def ranked_by_frequency(words: DataFrame) -> DataFrame:
     """rank from 1 by n descending, then first appearance; distributed numbering."""
-    r = with_row_number(words, _FREQ_ORDER + [F.col("word")], "rank")
+    r = with_row_number(words, _freq_order() + [F.col("word")], "rank")
     return r.select(F.col("rank").cast("int").alias("rank"), "word", "n")
 
 

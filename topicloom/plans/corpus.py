@@ -21,6 +21,25 @@ from topicloom.sources.tables import read_table
 
 CLEAN_CORPUS_SCHEMA = "doc_id bigint, lemmatized_text string, category string"
 
+# Reference SQL (DuckDB dialect, tables as views under their names) that states
+# what the per-row projections below return; tests compare the jobs with it.
+ARTICLE_PROJECTION_SQL = "SELECT id, title, description, category FROM news_archive"
+
+COMPOSED_TEXT_SQL = (
+    "SELECT id, coalesce(title, '') || ' ' || coalesce(description, '') AS text FROM news_archive"
+)
+
+CLEANED_TEXT_SQL = r"""
+SELECT id,
+       trim(regexp_replace(lower(regexp_replace(regexp_replace(regexp_replace(
+            coalesce(title, '') || ' ' || coalesce(description, ''),
+            '<[^>\n]*>', '', 'g'),
+            'http[^\t-\r\x1c-\x20\x85\p{Z}]+', '', 'g'),
+            '[^а-яА-ЯёЁa-zA-Z\t-\r\x1c-\x20\x85\p{Z}]', '', 'g')),
+            '[\t-\r\x1c-\x20\x85\p{Z}]+', ' ', 'g')) AS cleaned_text
+FROM news_archive
+"""
+
 
 # ---- shared inputs -------------------------------------------------------
 

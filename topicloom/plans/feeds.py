@@ -27,6 +27,14 @@ from topicloom.sources import storage
 from topicloom.sources.tables import read_table
 
 ARRIVAL = ["fetched_at", "poll_id", "item_pos"]
+
+# Reference SQL (DuckDB dialect) for the poll scan: checksum and size of each
+# landed body with its list position; tests compare the job with it.
+POLL_CHECKSUMS_SQL = """
+SELECT p.poll_id, p.feed_url, coalesce(l.feed_pos, p.feed_pos) AS feed_pos, p.fetched_at, p.ok,
+       md5(p.content) AS checksum, octet_length(p.content) AS n_bytes
+FROM feed_polls p LEFT JOIN feed_list l ON p.feed_url = l.feed_url
+"""
 ARCHIVE_COLUMNS = ["id", "title", "link", "published", "description", "category", "source"]
 
 

@@ -22,6 +22,28 @@ from topicloom.sources.tables import read_table
 
 LABELLED_SCHEMA = "doc_id bigint, lemmatized_text string, category_clean string, label int"
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# rubric steps; tests compare the jobs with it.
+NORMALISED_RUBRICS_SQL = r"""
+SELECT id, trim(regexp_replace(lower(coalesce(category, 'nan')), '[\t-\r\x1c-\x20\x85\p{Z}]+', ' ', 'g')) AS rubric
+FROM news_archive
+"""
+
+UNBLOCKED_RUBRICS_SQL = f"""
+SELECT r.id, r.rubric FROM ({NORMALISED_RUBRICS_SQL}) r
+WHERE r.rubric NOT IN (SELECT rubric FROM rubric_blocklist)
+"""
+
+MAPPED_RUBRICS_SQL = f"""
+SELECT r.id, r.rubric, t.topic FROM ({UNBLOCKED_RUBRICS_SQL}) r JOIN rubric_topics t ON r.rubric = t.rubric
+"""
+
+UNMAPPED_RUBRICS_SQL = f"""
+SELECT r.rubric, count(*) AS n, min(r.id) AS first_id FROM ({UNBLOCKED_RUBRICS_SQL}) r
+WHERE r.rubric NOT IN (SELECT rubric FROM rubric_topics)
+GROUP BY r.rubric
+"""
+
 
 def _rubrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.archive(spark, data_dir).select("id", tx.normalize_rubric("category").alias("rubric"))
