@@ -48,11 +48,15 @@ def declared_charset(content: Column | str) -> Column:
 
 
 def decode_body(content: Column | str) -> Column:
-    """Body text decoded by its declared charset (UTF-8 or windows-1251)."""
+    """Body text decoded by its declared charset (UTF-8 or windows-1251).
+
+    A malformed UTF-8 sequence (a body cut inside a character) becomes U+FFFD
+    instead of failing the job; such a body is then classified by its shape
+    (usually 'truncated')."""
     c = F.col(content) if isinstance(content, str) else content
     cs = declared_charset(c)
     cyr = F.translate(F.decode(c, "ISO-8859-1"), _HIGH_BYTES_LATIN1, _HIGH_BYTES_CP1251)
-    return F.when(cs.isin(*SINGLE_BYTE_CYRILLIC), cyr).otherwise(F.decode(c, "UTF-8"))
+    return F.when(cs.isin(*SINGLE_BYTE_CYRILLIC), cyr).otherwise(F.make_valid_utf8(c.cast("string")))
 
 
 def snapshot_scan(polls: DataFrame, feed_list: DataFrame) -> DataFrame:
