@@ -232,3 +232,170 @@ def coefficient_rows(spark: SparkSession, wmat: np.ndarray, tiny: float = 1e-12)
            if abs(wmat[c, j]) >= tiny]
     out += [(int(c), None, float(wmat[c, d - 1])) for c in range(k)]
     return spark.createDataFrame(out, "label int, idx int, coef double")
+
+
+# ---- many problems in one pass -----------------------------------------------
+#
+# Cross-validation fits the same model family for every (setting, fold). The
+# objectives are independent, so their sum is minimised by minimising each, and
+# one L-BFGS run over the stacked coefficients solves all of them while every
+# pass over the training rows serves every problem. A problem is (C, held-out
+# fold or -1 for none, class weights per label); rows of the held-out fold get
+# weight 0 in its loss.
+
+def sparse_rows_with_folds(weights: DataFrame, docs: DataFrame) -> DataFrame:
+    """label, fold (int, -1 when absent), idx, val per document of ``docs``
+    (doc_id, label, fold); documents without known terms keep empty arrays."""
+    per_doc = weights.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("i"),
+                                             F.col("weight").cast("double").alias("v")))).alias("_t"))
+    d = docs.select("doc_id", F.col("label").cast("int").alias("label"),
+                    F.coalesce(F.col("fold").cast("int"), F.lit(-1)).alias("fold"))
+    j = d.join(per_doc, "doc_id", "left")
+    return j.select("label", "fold",
+                    F.coalesce(F.transform("_t", lambda e: e["i"]), F.array().cast("array<int>")).alias("idx"),
+                    F.coalesce(F.transform("_t", lambda e: e["v"]), F.array().cast("array<double>")).alias("val"))
+
+
+def _many_partials(bc, cs: np.ndarray, held: np.ndarray, cw: np.ndarray, n_classes: int, n_features: int):
+    def run(batches):
+        wall = bc.value
+        n_prob = len(cs)
+        g = np.zeros((n_prob, n_classes, n_features + 1))
+        loss = np.zeros(n_prob)
+        for pdf in batches:
+            n, rows, cols, vals = _batch_terms(pdf)
+            if n == 0:
+                continue
+            labels = pdf["label"].to_numpy().astype(np.int64)
+            folds = pdf["fold"].to_numpy().astype(np.int64)
+            y = np.where(labels[:, None] == np.arange(n_classes)[None, :], 1.0, -1.0)
+            for p in range(n_prob):
+                s = np.where(folds != held[p], cw[p][labels], 0.0)
+                if not s.any():
+                    continue
+                margins = np.empty((n, n_classes))
+                for k in range(n_classes):
+                    margins[:, k] = (np.bincount(rows, weights=vals * wall[p, k, cols], minlength=n)
+                                     + wall[p, k, n_features])
+                viol = np.maximum(0.0, 1.0 - y * margins)
+                loss[p] += cs[p] * float(np.sum(s[:, None] * viol * viol))
+                dm = -2.0 * cs[p] * s[:, None] * y * viol
+                for k in range(n_classes):
+                    g[p, k, :n_features] += np.bincount(cols, weights=vals * dm[rows, k], minlength=n_features)
+                    g[p, k, n_features] += float(dm[:, k].sum())
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx is not None else 0
+        yield pd.DataFrame({"part": [part], "g": [np.append(g.ravel(), loss.sum())]})
+
+    return run
+
+
+def _many_predictions(bc, held: np.ndarray, n_classes: int, n_features: int):
+    """Confusion counts (problem, label, prediction, n) on each problem's
+    held-out fold; argmax with ties to the smaller label."""
+
+    def run(batches):
+        wall = bc.value
+        counts: dict[tuple[int, int, int], int] = {}
+        for pdf in batches:
+            n, rows, cols, vals = _batch_terms(pdf)
+            if n == 0:
+                continue
+            labels = pdf["label"].to_numpy().astype(np.int64)
+            folds = pdf["fold"].to_numpy().astype(np.int64)
+            for p in range(len(held)):
+                sel = folds == held[p]
+                if not sel.any():
+                    continue
+                margins = np.empty((n, n_classes))
+                for k in range(n_classes):
+                    margins[:, k] = (np.bincount(rows, weights=vals * wall[p, k, cols], minlength=n)
+                                     + wall[p, k, n_features])
+                pred = np.argmax(margins, axis=1)
+                for t, q in zip(labels[sel], pred[sel]):
+                    key = (p, int(t), int(q))
+                    counts[key] = counts.get(key, 0) + 1
+        keys = list(counts)
+        yield pd.DataFrame({"problem": [k[0] for k in keys], "label": [k[1] for k in keys],
+                            "prediction": [k[2] for k in keys], "n": [counts[k] for k in keys]},
+                           columns=["problem", "label", "prediction", "n"])
+
+    return run
+
+
+def _scale_many(rows: DataFrame, cs, held, cw, n_classes: int, n_features: int) -> np.ndarray:
+    """Jacobi scale 1 + 2 C sum_i s_i x_ij^2 per problem, class and feature."""
+    pairs = rows.select("label", "fold", F.posexplode(F.arrays_zip("idx", "val")).alias("_p", "_e"))
+    ss = (pairs.groupBy("fold", "label", F.col("_e.idx").alias("idx"))
+          .agg(F.sum(F.col("_e.val") * F.col("_e.val")).alias("ss")).collect())
+    nrows = rows.groupBy("fold", "label").count().collect()
+    scale = np.ones((len(cs), n_classes, n_features + 1))
+    for p in range(len(cs)):
+        tot = np.zeros(n_features + 1)
+        for r in ss:
+            if r["fold"] != held[p]:
+                tot[int(r["idx"])] += cw[p][int(r["label"])] * float(r["ss"])
+        for r in nrows:
+            if r["fold"] != held[p]:
+                tot[n_features] += cw[p][int(r["label"])] * float(r["count"])
+        scale[p] += 2.0 * cs[p] * tot[None, :]
+    return scale
+
+
+def fit_squared_hinge_many(rows: DataFrame, problems: list[tuple[float, int, np.ndarray]], n_classes: int,
+                           n_features: int, max_iter: int = 1000, gtol: float = 1e-6,
+                           ftol: float = 1e-13) -> np.ndarray:
+    """Coefficients (problems x classes x (features + 1)) of several
+    one-vs-rest squared-hinge SVMs over ``rows`` from
+    :func:`sparse_rows_with_folds`, solved together.
+
+    ``problems`` holds (C, held-out fold or -1, per-label row weights)."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    cs = np.array([p[0] for p in problems], dtype=np.float64)
+    held = np.array([p[1] for p in problems], dtype=np.int64)
+    cw = np.array([p[2] for p in problems], dtype=np.float64)
+    shape = (len(problems), n_classes, n_features + 1)
+    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inv = 1.0 / np.sqrt(_scale_many(cached, cs, held, cw, n_classes, n_features)).ravel()
+
+        def fun(z):
+            w = (z * inv).reshape(shape)
+            bc = spark.sparkContext.broadcast(w)
+            try:
+                partials = cached.mapInPandas(_many_partials(bc, cs, held, cw, n_classes, n_features),
+                                              "part int, g array<double>")
+                if cached.rdd.getNumPartitions() > REDUCE_BUCKETS:
+                    partials = (partials.groupBy((F.col("part") % REDUCE_BUCKETS).alias("_b"))
+                                .agg(_sum_arrays("g").alias("g")))
+                sums = partials.select("g").collect()
+            finally:
+                bc.unpersist()
+            total = np.zeros(math.prod(shape) + 1)
+            for r in sums:
+                total += np.asarray(r["g"], dtype=np.float64)
+            flat = w.ravel()
+            return float(total[-1]) + 0.5 * float(flat @ flat), (total[:-1] + flat) * inv
+
+        z, _ = lbfgs(fun, np.zeros(math.prod(shape)), max_iter=max_iter, gtol=gtol, ftol=ftol)
+    finally:
+        cached.unpersist()
+    return (z * inv).reshape(shape)
+
+
+def held_out_confusions(rows: DataFrame, wall: np.ndarray, held: list[int]) -> list[tuple[int, int, int, int]]:
+    """Confusion counts (problem, label, prediction, n) of each problem's
+    coefficients on its held-out fold; bounded by problems x classes^2."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    n_prob, n_classes, d = wall.shape
+    bc = spark.sparkContext.broadcast(wall)
+    try:
+        part = rows.mapInPandas(_many_predictions(bc, np.array(held, dtype=np.int64), n_classes, d - 1),
+                                "problem int, label int, prediction int, n long")
+        out = part.groupBy("problem", "label", "prediction").agg(F.sum("n").cast("long").alias("n")).collect()
+    finally:
+        bc.unpersist()
+    return [(int(r[0]), int(r[1]), int(r[2]), int(r[3])) for r in out]

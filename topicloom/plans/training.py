@@ -10,6 +10,9 @@ vocabulary) and metrics reach the driver.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +22,9 @@ from topicloom.operators import evaluation as ev
 from topicloom.operators import features as ft
 from topicloom.operators import linear_solver as ls
 from topicloom.operators import models as md
-from topicloom.plans import modelling
-from topicloom.sources import storage
+from topicloom.operators import scoring as sc
+from topicloom.plans import labelling, modelling
+from topicloom.sources import storage, stores
 from topicloom.sources.tables import read_table
 
 EPOCHS = 20
@@ -93,20 +97,36 @@ def train_svm(spark: SparkSession, data_dir: str, c: float = 1.0, weighted: bool
     return ls.coefficient_rows(spark, wmat).where(F.col("label").isin(labels))
 
 
+def logreg_cross_validation(train: DataFrame, grid: list[float], k: int = 5) -> list[tuple[float, float]]:
+    """(C, mean k-fold macro-F1) of logistic regression for each C of the grid."""
+    train = train.persist()
+    sizes = {r[0]: r[1] for r in train.groupBy("fold").count().collect()}
+    total = sum(sizes.values())
+
+    def fold_score(c: float, fold: int) -> float:
+        fit_rows = train.where(F.col("fold") != fold)
+        model = md.fit_logreg(fit_rows, c, total - sizes.get(fold, 0))
+        return _macro_f1(model.transform(train.where(F.col("fold") == fold)))
+
+    # The k fits of one C are independent Spark jobs; run them concurrently.
+    rows = []
+    try:
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            for c in grid:
+                scores = list(pool.map(lambda f, c=c: fold_score(c, f), range(k)))
+                rows.append((float(c), sum(scores) / len(scores)))
+    finally:
+        train.unpersist()
+    return rows
+
+
 def grid_search(spark: SparkSession, data_dir: str, grid: list[float] = md.C_GRID, k: int = 5,
                 out_dir: str | None = None) -> DataFrame:
     """Mean k-fold macro-F1 of logistic regression per C; refits the best C on
     all training rows and saves the best parameters as JSON."""
     _, _, data = tfidf_vectors(spark, data_dir)
     train = _train(data)
-    rows = []
-    for c in grid:
-        scores = []
-        for fold in range(k):
-            fit_rows = train.where(F.col("fold") != fold)
-            model = md.fit_logreg(fit_rows, c, fit_rows.count())
-            scores.append(_macro_f1(model.transform(train.where(F.col("fold") == fold))))
-        rows.append((float(c), sum(scores) / len(scores)))
+    rows = logreg_cross_validation(train, grid, k)
     best_c = sorted(rows, key=lambda r: (-r[1], r[0]))[0][0]
     out = out_dir or storage.new_folder(spark, "grid_search")
     model = md.fit_logreg(train, best_c, train.count())
@@ -122,59 +142,137 @@ def _evaluate(model, data: DataFrame, name: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees (50 rounds, rate 0.1, depth 10, 63 bins, 0.7 of the
-    features per split) on TF-IDF; returns its test metrics."""
+    """One-vs-rest boosted trees (50 rounds, rate 0.1, depth 5 for at most 32
+    leaves, 63 bins, 0.7 of the features per split) on TF-IDF, fitted on the
+    training rows; returns its test metrics."""
     _, _, data = tfidf_vectors(spark, data_dir)
     model = md.fit_boosted_trees(_train(data))
     return _evaluate(model, data, "boosted_trees")
 
 
+def macro_f1_from_counts(cells: list[tuple[int, int, int]]) -> float:
+    """Macro-F1 over the union of true and predicted labels from (label,
+    prediction, n) cells; 0/0 counts as 0. The cells are bounded by classes^2."""
+    labels = sorted({c[0] for c in cells} | {c[1] for c in cells})
+    if not labels:
+        return 0.0
+    f1s = []
+    for k in labels:
+        tp = sum(n for t, q, n in cells if t == k and q == k)
+        pred = sum(n for t, q, n in cells if q == k)
+        true = sum(n for t, q, n in cells if t == k)
+        p = tp / pred if pred else 0.0
+        r = tp / true if true else 0.0
+        f1s.append(2 * p * r / (p + r) if p + r else 0.0)
+    return sum(f1s) / len(f1s)
+
+
+def _balanced(counts: dict[int, int], n_classes: int) -> np.ndarray:
+    """Row weight per label: n / (classes present x n_label); 0 for absent labels."""
+    total = sum(counts.values())
+    present = [k for k, v in counts.items() if v > 0]
+    w = np.zeros(n_classes)
+    for k in present:
+        w[k] = total / (len(present) * counts[k])
+    return w
+
+
+def svm_cross_validation(spark: SparkSession, f, grid: list[float], k: int = 5):
+    """Squared-hinge SVM for every (C, class weighting) by k-fold macro-F1.
+
+    All settings x folds are solved together in one distributed L-BFGS run,
+    then each is scored on its held-out fold. Returns (rows of (c, weighted,
+    mean_f1), best (c, weighted), coefficient matrix refitted on all training
+    rows, number of features)."""
+    docs = f.docs.where(F.col("split") == "train").select(
+        "doc_id", "label", ((F.col("_rank") - F.col("_q_test") - 1) % k).cast("int").alias("fold"))
+    sparse = ls.sparse_rows_with_folds(f.weights.join(docs.select("doc_id"), "doc_id", "left_semi"), docs)
+    rows = storage.materialize(sparse.repartition(spark.sparkContext.defaultParallelism), "svm_cv_rows")
+    n_features = f.vocab.count()
+    per_fold = rows.groupBy("fold", "label").count().collect()
+    n_classes = max(int(r["label"]) for r in per_fold) + 1
+
+    def counts_without(fold: int) -> dict[int, int]:
+        out: dict[int, int] = {}
+        for r in per_fold:
+            if r["fold"] != fold:
+                out[int(r["label"])] = out.get(int(r["label"]), 0) + int(r["count"])
+        return out
+
+    ones = np.ones(n_classes)
+    settings = [(float(c), weighted) for c in grid for weighted in (False, True)]
+    problems, index = [], []
+    for c, weighted in settings:
+        for fold in range(k):
+            problems.append((c, fold, _balanced(counts_without(fold), n_classes) if weighted else ones))
+            index.append((c, weighted, fold))
+    wall = ls.fit_squared_hinge_many(rows, problems, n_classes, n_features)
+    cells = ls.held_out_confusions(rows, wall, [p[1] for p in problems])
+    scores: dict[tuple[float, bool], list[float]] = {}
+    for p, key in enumerate(index):
+        mine = [(t, q, n) for pp, t, q, n in cells if pp == p]
+        scores.setdefault(key[:2], []).append(macro_f1_from_counts(mine))
+    table = [(c, w, sum(v) / len(v)) for (c, w), v in scores.items()]
+    best = sorted(table, key=lambda r: (-r[2], r[0], r[1]))[0][:2]
+    cw = _balanced(counts_without(-1), n_classes) if best[1] else ones
+    final = ls.fit_squared_hinge_many(rows, [(best[0], -1, cw)], n_classes, n_features)[0]
+    return table, best, final, n_features
+
+
+def _linear_test_metrics(f, coef: DataFrame, name: str) -> DataFrame:
+    labels = sc.class_labels(f.train)
+    scores = sc.linear_scores(f.weights, coef, f.docs, labels, modelling.MAX_FEATURES)
+    test = (scores.join(f.docs.where(F.col("split") == "test").select("doc_id", "label"), "doc_id")
+            .select("label", sc.argmax_label("scores").alias("prediction")))
+    return ev.summary_metrics(test, name)
+
+
 def train_baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          grid: list[float] = md.C_GRID) -> DataFrame:
-    """Split, fit TF-IDF once, tune each model by 5-fold macro-F1, evaluate on
-    test, save models, parameters and metrics; returns the test metrics."""
+                          grid: list[float] = md.C_GRID, k: int = 5) -> DataFrame:
+    """Whole training job: split, fit TF-IDF once on the training rows, tune
+    logistic regression (C) and the squared-hinge SVM (C, class weighting) by
+    k-fold macro-F1, fit boosted trees, evaluate all three on the test rows and
+    save models, best parameters and metrics. Returns the test metrics read
+    back from the saved files."""
     out = out_dir or storage.new_folder(spark, "baseline_models")
-    _, vec, data = tfidf_vectors(spark, data_dir)
+    f, vec, data = tfidf_vectors(spark, data_dir)
     train = _train(data)
-    n = train.count()
     vec.write().save(out + "/vectorizer")
+    _, label_dim = labelling.labelled_corpus(spark, data_dir)
+
+    lr_table = logreg_cross_validation(train, grid, k)
+    best_c = sorted(lr_table, key=lambda r: (-r[1], r[0]))[0][0]
+    lr = md.fit_logreg(train, best_c, train.count())
+    lr.write().save(out + "/models/lr")
+    _save_params(spark, {"C": best_c}, f"{out}/params/params_lr.json")
+    metrics = [_evaluate(lr, data, "lr")]
+
+    svm_table, (svm_c, weighted), wmat, _ = svm_cross_validation(spark, f, grid, k)
+    coef = storage.materialize(ls.coefficient_rows(spark, wmat), "svm_coefficients")
+    stores.save_table_model(spark, out + "/models", "svm", {
+        "coefficients": coef, "vocabulary": f.vocab, "label_map": label_dim.select("label", "topic"),
+        "train_labels": f.train.select("label").distinct()})
+    _save_params(spark, {"C": svm_c, "class_weight": "balanced" if weighted else None},
+                 f"{out}/params/params_svm.json")
+    metrics.append(_linear_test_metrics(f, coef, "svm"))
+
+    gbt = md.fit_boosted_trees(train)
+    gbt.write().save(out + "/models/lgbm")
+    _save_params(spark, {"n_estimators": 50, "learning_rate": 0.1, "max_depth": 5, "max_bins": 63,
+                         "feature_fraction": 0.7}, f"{out}/params/params_lgbm.json")
+    metrics.append(_evaluate(gbt, data, "lgbm"))
+
+    for m in metrics:
+        stores.save_metrics(m, out + "/metrics")
+    return stores.load_metrics(spark, out + "/metrics", persistence_metrics_schema()).select("model", *ev.METRICS)
+
+
+def persistence_metrics_schema() -> str:
+    return ", ".join(f"{m} double" for m in ev.METRICS)
+
 
-    def cv(fit):
-        means = []
-        for setting in settings:
-            s = []
-            for fold in range(5):
-                rows = train.where(F.col("fold") != fold)
-                s.append(_macro_f1(fit(rows, setting).transform(train.where(F.col("fold") == fold))))
-            means.append((sum(s) / 5, setting))
-        return sorted(means, key=lambda m: (-m[0], str(m[1])))[0][1]
-
-    results = []
-    settings = grid
-    best = cv(lambda rows, c: md.fit_logreg(rows, c, rows.count()))
-    lr = md.fit_logreg(train, best, n)
-    results.append(("lr", lr, {"C": best}))
-    settings = [(c, w) for c in grid for w in (False, True)]
-
-    def svm_fit(rows, setting):
-        c, w = setting
-        if w:
-            rows = class_weight_column(rows)
-            return md.fit_linear_svm(rows, c, rows.agg(F.sum("weight")).first()[0], "weight")
-        return md.fit_linear_svm(rows, c, rows.count())
-    best = cv(svm_fit)
-    results.append(("svm", svm_fit(train, best), {"C": best[0], "class_weight": "balanced" if best[1] else None}))
-    results.append(("lgbm", md.fit_boosted_trees(train), {"n_estimators": 50, "learning_rate": 0.1,
-                                                          "max_depth": 10, "num_leaves": 31}))
-    metrics = None
-    for name, model, params in results:
-        model.write().save(f"{out}/models/{name}")
-        spark.createDataFrame([(json.dumps(params),)], "value string").coalesce(1).write.text(
-            f"{out}/params/params_{name}.json")
-        m = _evaluate(model, data, name)
-        m.write.json(f"{out}/metrics/results_{name}.json")
-        metrics = m if metrics is None else metrics.unionByName(m)
-    return spark.read.json(f"{out}/metrics/results_*.json").select("model", *ev.METRICS)
+def _save_params(spark: SparkSession, params: dict, path: str) -> None:
+    spark.createDataFrame([(json.dumps(params),)], "value string").coalesce(1).write.text(path)
 
 
 # ---- feed-forward network ----------------------------------------------------
