@@ -97,15 +97,18 @@ def train_svm(spark: SparkSession, data_dir: str, c: float = 1.0, weighted: bool
     return ls.coefficient_rows(spark, wmat).where(F.col("label").isin(labels))
 
 
-def logreg_cross_validation(train: DataFrame, grid: list[float], k: int = 5) -> list[tuple[float, float]]:
+def logreg_cross_validation(train: DataFrame, grid: list[float], k: int = 5,
+                            cv_tol: float = 1e-6) -> list[tuple[float, float]]:
     """(C, mean k-fold macro-F1) of logistic regression for each C of the grid."""
     train = train.persist()
     sizes = {r[0]: r[1] for r in train.groupBy("fold").count().collect()}
     total = sum(sizes.values())
 
     def fold_score(c: float, fold: int) -> float:
+        # Fold fits only need their predicted labels, so they stop at MLlib's
+        # default tolerance; the final refit converges fully.
         fit_rows = train.where(F.col("fold") != fold)
-        model = md.fit_logreg(fit_rows, c, total - sizes.get(fold, 0))
+        model = md.fit_logreg(fit_rows, c, total - sizes.get(fold, 0), tol=cv_tol)
         return _macro_f1(model.transform(train.where(F.col("fold") == fold)))
 
     # The k fits of one C are independent Spark jobs; run them concurrently.
