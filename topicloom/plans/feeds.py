@@ -95,16 +95,30 @@ def feeds_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- ingest --------------------------------------------------------------
 
-def merge_items(spark: SparkSession, poll_rows: DataFrame, store_path: str) -> DataFrame:
-    """Merge the RSS items of ``poll_rows`` into the store; returns the appended rows."""
-    return ig.merge(spark, store_path, fd.rss_items(poll_rows), "link", ARRIVAL, ARCHIVE_COLUMNS)
+def parse_polls(poll_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(classified bodies, parsed fragments) of a set of polls. The fragments,
+    the costly part (XML parsing of every item), are written once to the
+    shared folder, so the store merge and the quarantine both read them."""
+    bodies = fd.classify_bodies(poll_rows)
+    parsed = storage.materialize(fd.parse_fragments(fd.item_fragments(bodies)), "parsed_items")
+    return bodies, parsed
 
 
-def ingest_polls(spark: SparkSession, poll_rows: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
+def merge_items(spark: SparkSession, poll_rows: DataFrame, store_path: str,
+                parsed: DataFrame | None = None) -> DataFrame:
+    """Merge the RSS items of ``poll_rows`` (or of their ``parsed`` fragments)
+    into the store; returns the appended rows."""
+    items = fd.rss_rows(parsed) if parsed is not None else fd.rss_items(poll_rows)
+    return ig.merge(spark, store_path, items, "link", ARRIVAL, ARCHIVE_COLUMNS)
+
+
+def ingest_polls(spark: SparkSession, poll_rows: DataFrame, store_path: str, quarantine_path: str,
+                 quarantine_mode: str = "append") -> DataFrame:
     """Merge the RSS items of ``poll_rows`` into the store; quarantine what could
-    not be read. Returns the appended rows."""
-    fd.rejected(poll_rows).write.mode("append").parquet(quarantine_path)
-    return merge_items(spark, poll_rows, store_path)
+    not be read. Returns the appended rows. Payloads are parsed once."""
+    bodies, parsed = parse_polls(poll_rows)
+    fd.rejected_rows(bodies, parsed).write.mode(quarantine_mode).parquet(quarantine_path)
+    return merge_items(spark, poll_rows, store_path, parsed)
 
 
 def new_items_per_feed(appended: DataFrame) -> DataFrame:

@@ -136,7 +136,12 @@ def parsed_items(polls: DataFrame) -> DataFrame:
 
 def rss_items(polls: DataFrame) -> DataFrame:
     """Article rows of well-formed RSS items: missing fields are ''."""
-    items = parsed_items(polls).where((F.col("dialect") == "rss") & ~F.col("bad"))
+    return rss_rows(parsed_items(polls))
+
+
+def rss_rows(parsed: DataFrame) -> DataFrame:
+    """Article rows of the well-formed RSS items among parsed fragments."""
+    items = parsed.where((F.col("dialect") == "rss") & ~F.col("bad"))
     e = F.lit("")
     return items.select("poll_id", F.col("item_pos").cast("int").alias("item_pos"),
                         F.coalesce("title", e).alias("title"), F.coalesce("link", e).alias("link"),
@@ -156,8 +161,13 @@ def feed_entries(polls: DataFrame) -> DataFrame:
 def rejected(polls: DataFrame) -> DataFrame:
     """Quarantine rows: unreadable bodies (item_pos NULL) and broken items."""
     bodies = classify_bodies(polls)
+    return rejected_rows(bodies, parse_fragments(item_fragments(bodies)))
+
+
+def rejected_rows(bodies: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Quarantine rows from classified bodies and their parsed fragments."""
     bad_bodies = bodies.where(F.col("body_status").isin("empty", "not_feed", "truncated")).select(
         "poll_id", F.lit(None).cast("int").alias("item_pos"), "feed_url", F.col("body_status").alias("reason"))
-    items = parse_fragments(item_fragments(bodies)).where(F.col("bad")).select(
+    items = parsed.where(F.col("bad")).select(
         "poll_id", F.col("item_pos").cast("int").alias("item_pos"), "feed_url", F.lit("bad_item").alias("reason"))
     return bad_bodies.unionByName(items)
