@@ -33,3 +33,8 @@ def sf_tiny() -> str:
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
