@@ -1,14 +1,16 @@
 """Make this package importable in Python workers.
 
-Python code that runs inside tasks (pandas UDFs, ``mapInPandas``, stateful
-stream functions) refers to functions of this package by module path, so the
-workers must be able to import it. A job submitted with ``--py-files`` already
-ships it; otherwise the package is zipped once per Spark application into the
-session's shared folder and added with ``addPyFile``.
+Python code that runs inside tasks (pandas UDFs, ``mapInPandas``) refers to
+functions of this package by module path, so the workers must be able to
+import it. A job submitted with ``--py-files`` already ships it; otherwise the
+package is zipped in memory once per Spark application, written through the
+Hadoop file system API into the session's shared folder (local or
+distributed), and added with ``addPyFile``.
 """
 
 from __future__ import annotations
 
+import io
 import os
 import zipfile
 
@@ -19,23 +21,33 @@ from topicloom.sources import storage
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
+def _package_zip() -> bytes:
     pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     root = os.path.dirname(pkg_dir)
-    folder = storage.new_folder(spark, "pyfiles")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(local, exist_ok=True)
-    path = os.path.join(local, "topicloom.zip")
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for base, dirs, files in os.walk(pkg_dir):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for f in files:
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for f in sorted(files):
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, root))
-    sc.addPyFile(path)
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    target = storage.new_folder(spark, "pyfiles") + "/topicloom.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(_package_zip()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
