@@ -257,3 +257,20 @@ def score_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return (pred.join(F.broadcast(label_dim.select(F.col("label").alias("prediction"), "topic")),
                       "prediction", "left")
             .select("id", "prediction", "topic", "confidence"))
+
+
+def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per week and predicted topic over the whole archive, with the
+    mean confidence: how coverage shifts over time, including articles the
+    labelling dropped. Weeks start on Monday and come from the written
+    publication time; undated articles form a NULL week."""
+    from topicloom.functions import dates
+
+    scores = score_archive_table(spark, data_dir)
+    published = read_table(spark, data_dir, "news_archive").select(
+        "id", F.to_date(F.date_trunc("week", dates.parse_published("published"))).alias("week"))
+    return (scores.join(published, "id")
+            .groupBy("week", "prediction", "topic")
+            .agg(F.count(F.lit(1)).alias("n_articles"), F.avg("confidence").alias("mean_confidence"))
+            .select("week", F.col("prediction").cast("int").alias("label"), "topic", "n_articles",
+                    "mean_confidence"))
