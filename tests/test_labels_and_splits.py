@@ -74,3 +74,18 @@ def test_three_way_split_keeps_test_rows_and_folds_balance(spark):
     folds = sp.stratified_folds(sp.stratified_split(df))
     per = Counter((r[0], r[1]) for r in folds.select("label", "fold").collect())
     assert set(per.values()) == {16}
+
+
+def test_lemmatize_keeps_positions_with_small_and_restricted_dictionaries(spark):
+    from topicloom.operators import corpus as cp
+
+    forms = spark.createDataFrame([("кошки", "кошка"), ("бегут", "бежать"), ("бегут", "бегать"), ("дом", "дом"),
+                                   ("лес", "лес"), ("река", "река")], "form string, lemma string")
+    dictionary = cp.lemma_dictionary(forms)
+    docs = spark.createDataFrame([(1, ["кошки", "бегут", "кошки", "домой"]), (2, []), (3, None)],
+                                 "doc_id long, tokens array<string>")
+    want = {1: ["кошка", "бегать", "кошка", "домой"], 2: [], 3: []}
+    for bound in (1000, 2):
+        got = {r[0]: r[1] for r in cp.lemmatize(docs, "doc_id", "tokens", dictionary, "lemmas",
+                                                max_broadcast=bound).collect()}
+        assert got == want

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions import text as tx
-from topicloom.operators.bounded import broadcast_if_small
+from topicloom.operators.bounded import BROADCAST_MAX_ROWS, broadcast_if_small, count_upto
 
 
 def lemma_dictionary(lemma_forms: DataFrame, form: str = "form", lemma: str = "lemma") -> DataFrame:
@@ -26,7 +26,7 @@ def lemma_dictionary(lemma_forms: DataFrame, form: str = "form", lemma: str = "l
 
 
 def lemmatize(df: DataFrame, key: str, tokens: Column | str, dictionary: DataFrame, out: str,
-              carry: list[str] = ()) -> DataFrame:
+              carry: list[str] = (), max_broadcast: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Replace each token by its lemma, keeping positions; unlisted forms stay.
 
     ``dictionary`` is the output of :func:`lemma_dictionary`. Returns ``key``,
@@ -35,7 +35,14 @@ def lemmatize(df: DataFrame, key: str, tokens: Column | str, dictionary: DataFra
     """
     tok = F.col(tokens) if isinstance(tokens, str) else tokens
     exploded = df.select(key, *carry, F.posexplode_outer(tok).alias("_lx_pos", "_lx_tok"))
-    d = broadcast_if_small(dictionary)
+    if count_upto(dictionary, max_broadcast) > max_broadcast:
+        # Too large to broadcast: keep only forms the texts use. The distinct
+        # collapses frequent tokens map-side, so no task sees one word's
+        # occurrences, and the corpus vocabulary is usually small enough to
+        # broadcast where the whole dictionary was not.
+        used = exploded.select(F.col("_lx_tok").alias("_lx_form")).where(F.col("_lx_form").isNotNull()).distinct()
+        dictionary = dictionary.join(used, "_lx_form", "left_semi")
+    d = broadcast_if_small(dictionary, max_broadcast)
     joined = exploded.join(d, exploded["_lx_tok"] == d["_lx_form"], "left")
     entry = F.when(F.col("_lx_pos").isNotNull(),
                    F.struct(F.col("_lx_pos").alias("p"),
