@@ -24,14 +24,14 @@ from topicloom.sources import shipping, storage
 K1, B = 1.2, 0.75
 BLOCK = 64
 # Documents of a shard hold about this many distinct terms together, so that its index fits a task.
-SHARD_POSTINGS = 6_000_000
+SHARD_POSTINGS = 4_000_000
 
 
 class Shard:
     """Inverted index of some documents; impacts are BM25 term scores without the term's weight."""
 
     def __init__(self, keys: np.ndarray, terms: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
-        order = np.lexsort((docs, terms))
+        order = np.argsort(terms, kind="stable")  # documents come in order
         self.keys, self.docs, self.impacts = keys, docs[order], impacts[order]
         terms = terms[order]
         starts = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])) if len(terms) else np.zeros(0, np.int64)
@@ -121,15 +121,17 @@ def _answers(rows: DataFrame, k: int, mean: float) -> DataFrame:
                 if shards[a] != shard:
                     held, shard, index = [], shards[a], None
                 if kinds[a] == 0:
-                    count = weights[ends[a] : ends[b]].astype(np.float64)
-                    size = np.repeat(sizes[a:b], np.diff(ends[a : b + 1]))
+                    count = weights[ends[a] : ends[b]]
+                    size = np.repeat(sizes[a:b], np.diff(ends[a : b + 1])).astype(np.float32)
                     impact = count * (K1 + 1) / (count + K1 * (1 - B + B * size / mean))
-                    held.append((keys[a:b].copy(), flat[ends[a] : ends[b]].copy(), np.diff(ends[a : b + 1]), impact))
+                    held.append((keys[a:b].copy(), flat[ends[a] : ends[b]].copy(), np.diff(ends[a : b + 1]), impact.astype(np.float32)))
                     continue
                 if index is None and held:
-                    own, words, counts, impacts = (np.concatenate(x) for x in zip(*held))
+                    columns = [list(x) for x in zip(*held)]
                     held = []
+                    own, words, counts, impacts = (np.concatenate(columns.pop(0)) for _ in range(4))
                     index = Shard(own, words, np.repeat(np.arange(len(own), dtype=np.int32), counts), impacts)
+                    del words, impacts
                 if index is not None:
                     found += [(keys[q], *index.search(flat[ends[q] : ends[q + 1]], weights[ends[q] : ends[q + 1]].astype(np.float64), k)) for q in range(a, b)]
             if found:
