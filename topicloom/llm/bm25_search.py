@@ -1,13 +1,13 @@
 """Exact top-k search by BM25 over sharded inverted indexes with block-max WAND pruning.
 
-Documents are dealt into shards. Each shard keeps, for every term, its postings in document order,
-cut into blocks with the largest impact of each. Queries carry term weights from the whole corpus,
+Documents are dealt into shards. Each shard keeps the postings of every term in document
+order, those of frequent terms in blocks with the largest impact of each. Queries carry term weights from the whole corpus,
 so scores from all shards compare and the best k of the shards' best k are the best k of all.
 
-Within a shard the terms of a query stand in order of their largest possible share of a score. As in
-WAND, a document whose terms can't exceed the k-th best score so far is never scored: only postings of
-terms that are needed to exceed it give candidates. Block maxima then bound each candidate more
-closely, and only those that still can exceed it are scored in full.
+Within a shard the short postings of a query's rare terms are read first. As in WAND, a document whose
+terms can't lift it over the k-th best score is never scored in full: the block maxima of the frequent terms
+bound what they can add, the most promising documents set the score to beat, and only
+documents whose bound reaches it are completed.
 """
 
 from __future__ import annotations
@@ -28,60 +28,55 @@ SHARD_POSTINGS = 4_000_000
 
 
 class Shard:
-    """Inverted index of some documents; impacts are BM25 term scores without the term's weight."""
+    """Inverted index of some documents; impacts are BM25 term scores without the term's weight.
+
+    Postings of frequent terms, which are most of all postings, are laid out by document in blocks with the
+    largest impact of each block.
+    """
 
     def __init__(self, keys: np.ndarray, terms: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
         order = np.argsort(terms, kind="stable")  # documents come in order
-        self.keys, self.docs, self.impacts = keys, docs[order], impacts[order]
-        terms = terms[order]
-        starts = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])) if len(terms) else np.zeros(0, np.int64)
-        self.terms, self.starts = terms[starts], np.append(starts, len(terms))
-        sizes = np.diff(self.starts)
-        # Blocks never cross the border of a term.
-        self.first_block = np.concatenate([[0], np.cumsum(-(-sizes // BLOCK))])
-        inside = np.arange(self.first_block[-1]) - np.repeat(self.first_block[:-1], np.diff(self.first_block))
-        cuts = np.repeat(starts, np.diff(self.first_block)) + inside * BLOCK
-        self.block_max = np.maximum.reduceat(self.impacts, cuts) if len(cuts) else self.impacts
-        self.term_max = np.maximum.reduceat(self.impacts, starts) if len(starts) else self.impacts
+        terms, docs, impacts = terms[order], docs[order], impacts[order]
+        del order
+        starts = np.flatnonzero(np.concatenate([[len(terms) > 0], terms[1:] != terms[:-1]]))
+        sizes, own = np.diff(np.append(starts, len(terms))), terms[starts]
+        frequent = sizes > max(BLOCK, len(keys) // 8)
+        inside = np.repeat(frequent, sizes)
+        blocks = -(-len(keys) // BLOCK)
+        self.keys, self.frequent = keys, own[frequent]
+        self.rows = np.zeros((len(self.frequent), blocks * BLOCK), np.float32)
+        self.rows[np.repeat(np.arange(len(self.frequent)), sizes[frequent]), docs[inside]] = impacts[inside]
+        self.block_max = self.rows.reshape(len(self.frequent), blocks, BLOCK).max(2, initial=0)
+        self.rare, self.docs, self.impacts = own[~frequent], docs[~inside], impacts[~inside]
+        self.starts = np.concatenate([[0], np.cumsum(sizes[~frequent])])
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys and scores of the best k documents that share a term with the query; ties go to the smaller key."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, weights = at[known], weights[known]
-        bound = self.term_max[at] * weights
-        order = np.argsort(-bound, kind="stable")
-        at, weights, bound = at[order], weights[order], bound[order]
-        rest = np.cumsum(bound[::-1])[::-1]  # what this term and all behind it can add at most
-        scores = np.zeros(len(self.keys))
-        n, step = 0, 8
-        least = 0.0
-        while n < len(at) and rest[n] * (1 + 1e-9) >= least:
-            stop = min(len(at), n + step)
-            for t, w in zip(at[n:stop].tolist(), weights[n:stop].tolist()):
-                own = slice(self.starts[t], self.starts[t + 1])
-                scores[self.docs[own]] += w * self.impacts[own]
-            n, step = stop, step * 2
-            if np.count_nonzero(scores) >= k:
-                least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        found = np.flatnonzero(scores)
-        if n < len(at):
-            found = found[(scores[found] + rest[n]) * (1 + 1e-9) >= least]
-        for m in range(n, len(at)):
-            t, w = int(at[m]), float(weights[m])
-            begin, end = int(self.starts[t]), int(self.starts[t + 1])
-            place = begin + np.searchsorted(self.docs[begin:end], found)
-            inside = place < end
-            behind = rest[m + 1] if m + 1 < len(at) else 0.0
-            block = self.first_block[t] + (np.minimum(place, end - 1) - begin) // BLOCK
-            can = (scores[found] + np.where(inside, w * self.block_max[block], 0) + behind) * (1 + 1e-9) >= least
-            found, place, inside = found[can], place[can], inside[can]
-            hit = inside & (self.docs[np.minimum(place, end - 1)] == found)
-            scores[found[hit]] += w * self.impacts[place[hit]]
-            if len(found) >= k and m % 16 == 15:
-                least = max(least, np.partition(scores[found], len(found) - k)[len(found) - k])
-        best = np.lexsort((self.keys[found], -scores[found]))[:k]
-        return self.keys[found[best]], scores[found[best]]
+        scores = np.zeros(self.rows.shape[1])
+        at, known = _places(self.rare, terms)
+        for t, w in zip(at[known].tolist(), weights[known].tolist()):
+            a, b = self.starts[t], self.starts[t + 1]
+            scores[self.docs[a:b]] += w * self.impacts[a:b]
+        at, known = _places(self.frequent, terms)
+        rows, weights = at[known], weights[known]
+        # No document can score more than this; those that promise most set the score to beat.
+        upper = (scores.reshape(-1, BLOCK) + (weights @ self.block_max[rows])[:, None]).ravel() * (1 + 1e-6)
+        full = lambda found: scores[found] + weights @ self.rows[np.ix_(rows, found)]
+        first = np.argpartition(-upper, min(4 * k, len(upper) - 1))[: 4 * k]
+        least = np.sort(full(first))[-k] if len(first) >= k else 0.0
+        found = np.flatnonzero(upper[: len(self.keys)] >= least)
+        total = full(found)
+        found, total = found[total > 0], total[total > 0]
+        best = np.lexsort((self.keys[found], -np.round(total, 9)))[:k]
+        return self.keys[found[best]], total[best]
+
+
+def _places(held: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each term among the sorted ``held`` ones, and whether it is there."""
+    if not len(held):
+        return np.zeros(len(terms), np.int64), np.zeros(len(terms), bool)
+    at = np.minimum(np.searchsorted(held, terms), len(held) - 1)
+    return at, held[at] == terms
 
 
 def term_counts(docs: DataFrame, asked: Column, key: str, text: str) -> DataFrame:
