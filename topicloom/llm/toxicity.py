@@ -84,22 +84,25 @@ def clause_weight(symbols: list[tuple[str, float]]) -> float:
     return total
 
 
-def learn_lexicon(texts: DataFrame, min_contexts: int = 3, min_weight: float = 2.0) -> tuple[dict[str, float], float]:
-    """Weights of insulting words and stems (ending in *), and the log-odds of the corpus.
+def sample_labelled(labels: DataFrame, max_rows: int = MAX_LABELLED) -> DataFrame:
+    """About ``max_rows`` of the keys of each class (key, toxic), or all if there are fewer, chosen by a hash of the key."""
+    totals = {r.toxic: r.n for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    share = F.when(F.col("toxic") == 1, max_rows / totals.get(1, 1)).otherwise(max_rows / totals.get(0, 1))
+    return labels.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * share)
 
-    ``texts`` has columns key, text and toxic. A word counts once for each different word before it, so a
-    passage that was copied many times counts once. Its weight is the lower end of the 95% interval of its log-odds
-    ratio, so that rare words don't pass by chance. It is kept with ``min_contexts`` words before it in toxic texts
-    and ``min_weight``. A stem stands for all its words if it passes too.
+
+def learn_lexicon(own: DataFrame, min_contexts: int = 3, min_weight: float = 2.0) -> dict[str, float]:
+    """Weights of insulting words and stems (ending in *) from labelled texts (text, toxic).
+
+    A word counts once for each different word before it, so a passage that was copied many times counts once.
+    Its weight is the lower end of the 95% interval of its log-odds ratio, so that rare words don't pass by
+    chance. It is kept with ``min_contexts`` words before it in toxic texts and ``min_weight``. A stem stands for
+    all its words if it passes too.
     """
-    texts = texts.filter("toxic in (0, 1)")
-    totals = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    prior = math.log((toxic + 0.5) / (clean + 0.5))
-    if not toxic or not clean:
-        return {}, prior
-    share = F.when(F.col("toxic") == 1, MAX_LABELLED / toxic).otherwise(MAX_LABELLED / clean)
-    own = texts.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * share)
+    totals = {r.toxic: r.n for r in own.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    seen_bad, seen_good = totals.get(1, 0), totals.get(0, 0)
+    if not seen_bad or not seen_good:
+        return {}
     words = own.select("toxic", F.split(F.lower("text"), SPLIT).alias("words"))
     pairs = words.select("toxic", F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"))).alias("p"))
     contexts = pairs.filter("p.word <> ''").select("toxic", "p.word", F.xxhash64("p.before").alias("before")).distinct()
@@ -108,7 +111,6 @@ def learn_lexicon(texts: DataFrame, min_contexts: int = 3, min_weight: float = 2
     stems = counted.select(F.explode(F.array(*[F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS])).alias("word"),
                            "bad", "good").filter("word is not null")
     stems = stems.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("forms")).filter("forms > 2").drop("forms")
-    seen_bad, seen_good = min(toxic, MAX_LABELLED), min(clean, MAX_LABELLED)
     bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
     weight = F.log(bad / seen_bad) - F.log(good / seen_good) - 2 * F.sqrt(1 / bad + 1 / good)
     found = {r.word: r.weight for r in counted.union(stems).withColumn("weight", weight)
@@ -118,7 +120,7 @@ def learn_lexicon(texts: DataFrame, min_contexts: int = 3, min_weight: float = 2
             if found.get(word[:n] + "*", math.inf) < weight - 0.3:
                 del found[word[:n] + "*"]
     covered = lambda w: any(w[:n] + "*" in found for n in range(STEMS[0], len(w.rstrip("*")) + (w[-1] != "*")))
-    return {w: x for w, x in found.items() if not covered(w)}, prior
+    return {w: x for w, x in found.items() if not covered(w)}
 
 
 class Scorer:
@@ -167,10 +169,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column, key: s
     """
     shipping.ship_package(docs.sparkSession)
     away = F.coalesce(held_out, F.lit(True))
-    rows = docs.select(F.col(key), F.col(text).cast("string").alias("text")).withColumn("held_out", away).withColumnRenamed(key, "key")
-    known = labels.groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("int")).alias("toxic"))
-    lexicon, prior = learn_lexicon(rows.filter(~F.col("held_out")).join(known, "key").select("key", "text", "toxic"))
-    sent = docs.sparkSession.sparkContext.broadcast((lexicon, min(prior, -1.0)))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), away.alias("held_out"))
+    known = labels.filter(~away & F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("int")).alias("toxic"))
+    bad, total = known.agg(F.sum("toxic"), F.count("*")).first()
+    prior = math.log(((bad or 0) + 0.5) / (total - (bad or 0) + 0.5))
+    # The sample has a fixed size, so it is sent to the texts and not the other way round.
+    own = storage.materialize(rows.join(F.broadcast(sample_labelled(known)), "key").select("text", "toxic"), "labelled")
+    sent = docs.sparkSession.sparkContext.broadcast((learn_lexicon(own), min(prior, -1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(*sent.value)
