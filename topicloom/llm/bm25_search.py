@@ -24,7 +24,7 @@ from topicloom.sources import shipping, storage
 K1, B = 1.2, 0.75
 BLOCK = 64
 # Documents of a shard hold about this many distinct terms together, so that its index fits a task.
-SHARD_POSTINGS = 4_000_000
+SHARD_POSTINGS = 3_000_000
 
 
 class Shard:
@@ -34,9 +34,15 @@ class Shard:
     largest impact of each block.
     """
 
-    def __init__(self, keys: np.ndarray, terms: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
+        """``parts`` holds keys, terms, numbers of terms by document, and impacts; it is emptied to save memory."""
+        columns = [list(column) for column in zip(*parts)]
+        parts.clear()
+        keys, terms, counts = (np.concatenate(columns.pop(0)) for _ in range(3))
         order = np.argsort(terms, kind="stable")  # documents come in order
-        terms, docs, impacts = terms[order], docs[order], impacts[order]
+        terms = terms[order]
+        docs = np.repeat(np.arange(len(keys), dtype=np.int32), counts)[order]
+        impacts = np.concatenate(columns.pop())[order]
         del order
         starts = np.flatnonzero(np.concatenate([[len(terms) > 0], terms[1:] != terms[:-1]]))
         sizes, own = np.diff(np.append(starts, len(terms))), terms[starts]
@@ -122,11 +128,7 @@ def _answers(rows: DataFrame, k: int, mean: float) -> DataFrame:
                     held.append((keys[a:b].copy(), flat[ends[a] : ends[b]].copy(), np.diff(ends[a : b + 1]), impact.astype(np.float32)))
                     continue
                 if index is None and held:
-                    columns = [list(x) for x in zip(*held)]
-                    held = []
-                    own, words, counts, impacts = (np.concatenate(columns.pop(0)) for _ in range(4))
-                    index = Shard(own, words, np.repeat(np.arange(len(own), dtype=np.int32), counts), impacts)
-                    del words, impacts
+                    index = Shard(held)
                 if index is not None:
                     found += [(keys[q], *index.search(flat[ends[q] : ends[q + 1]], weights[ends[q] : ends[q + 1]].astype(np.float64), k)) for q in range(a, b)]
             if found:
