@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import SparkSession
 
 # Texts worked on at once hold about this many bytes; a longer text stands alone.
 SLICE_BYTES = 2_000_000
@@ -26,3 +28,15 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         held += n
     if start < len(lengths):
         yield batch.slice(start)
+
+
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Pass at most ``rows`` rows at once to Python in the jobs run inside, for rows with long arrays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topicloom.llm.batches import rows_per_batch
 from topicloom.sources import shipping, storage
 
 K1, B = 1.2, 0.75
 BLOCK = 64
 # Documents of a shard hold about this many distinct terms together, so that its index fits a task.
 SHARD_POSTINGS = 3_000_000
+# Rows carry all terms of a text, so few of them are passed to Python at once.
+BATCH_ROWS = 1_000
 
 
 class Shard:
@@ -150,7 +153,9 @@ def search_bm25(docs: DataFrame, is_query: Column, k: int = 10, key: str = "doc_
     find nor are found. Of rows with the same key, all can be found, and each asks on its own terms together. Other columns are ignored.
     """
     shipping.ship_package(docs.sparkSession)
-    counted = storage.materialize(term_counts(docs.filter(F.col(key).isNotNull()), F.coalesce(is_query, F.lit(False)), key, text), "terms")
+    spark = docs.sparkSession
+    with rows_per_batch(spark, BATCH_ROWS):
+        counted = storage.materialize(term_counts(docs.filter(F.col(key).isNotNull()), F.coalesce(is_query, F.lit(False)), key, text), "terms")
     n, mean, postings = counted.agg(F.count("*"), F.avg("size"), F.sum(F.size("terms"))).first()
     shards = max(1, -(-(postings or 0) // shard_postings))
     asked = counted.filter("asked").select("key", F.explode("terms").alias("term")).distinct()
@@ -160,7 +165,8 @@ def search_bm25(docs: DataFrame, is_query: Column, k: int = 10, key: str = "doc_
     queries = weighted.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("kind"), "key",
                               F.lit(0).alias("size"), F.col("q.term").alias("terms"), F.col("q.weight").alias("values"))
     indexed = counted.select(F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("kind"), "key", "size", "terms", "values")
-    best = _answers(indexed.union(queries), k, mean or 1.0).withColumn("score", F.round("score", 9))
+    with rows_per_batch(spark, BATCH_ROWS):
+        best = storage.materialize(_answers(indexed.union(queries), k, mean or 1.0), "best").withColumn("score", F.round("score", 9))
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key")))
     return ranked.filter(F.col("rank") <= k).select("query_id", F.col("key").alias(key), "score", "rank")
 
