@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.sources import storage
+
 _LOCAL_MASK = (1 << 33) - 1
 
 
@@ -26,9 +28,11 @@ def with_row_number(df: DataFrame, order: list[Column | str], name: str, start:
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
-              .withColumn("_seq_mono", F.monotonically_increasing_id()))
+    # Written once: two reads of the range exchange could sample different bounds,
+    # and the offsets would then not fit the local numbers.
+    ranged = storage.materialize(df.repartitionByRange(n, *cols)
+                                 .sortWithinPartitions(*cols)
+                                 .withColumn("_seq_mono", F.monotonically_increasing_id()), "numbered")
     counts = (ranged.groupBy(F.shiftright("_seq_mono", 33).alias("_seq_part"))
               .agg(F.count(F.lit(1)).alias("_seq_cnt")))
     offsets = counts.select(

@@ -115,9 +115,16 @@ def merge_items(spark: SparkSession, poll_rows: DataFrame, store_path: str,
 def ingest_polls(spark: SparkSession, poll_rows: DataFrame, store_path: str, quarantine_path: str,
                  quarantine_mode: str = "append") -> DataFrame:
     """Merge the RSS items of ``poll_rows`` into the store; quarantine what could
-    not be read. Returns the appended rows. Payloads are parsed once."""
+    not be read, each poll, item and reason once however often it is ingested.
+    Returns the appended rows. Payloads are parsed once."""
     bodies, parsed = parse_polls(poll_rows)
-    fd.rejected_rows(bodies, parsed).write.mode(quarantine_mode).parquet(quarantine_path)
+    rejects = fd.rejected_rows(bodies, parsed)
+    known = ig.read_store(spark, quarantine_path, rejects.schema) if quarantine_mode == "append" else None
+    if known is not None:
+        old = known.select(*[F.col(c).alias(f"_old_{c}") for c in ("poll_id", "item_pos", "reason")])
+        rejects = rejects.join(old, (F.col("poll_id") == F.col("_old_poll_id")) & F.col("item_pos").eqNullSafe(F.col("_old_item_pos"))
+                               & (F.col("reason") == F.col("_old_reason")), "left_anti")
+    rejects.write.mode(quarantine_mode).parquet(quarantine_path)
     return merge_items(spark, poll_rows, store_path, parsed)
 
 
@@ -126,13 +133,11 @@ def new_items_per_feed(appended: DataFrame) -> DataFrame:
 
 
 def ingest_feed_polls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All landed polls into a fresh article store, then the same polls again
-    (a rerun adds nothing); returns the store."""
+    """All landed polls into a fresh article store; returns the store."""
     out = out_dir or storage.new_folder(spark, "article_store")
     p = polls(spark, data_dir)
     appended = ingest_polls(spark, p, out + "/store", out + "/quarantine")
     new_items_per_feed(appended).write.mode("append").json(out + "/log")
-    ingest_polls(spark, p, out + "/store", out + "/quarantine")
     return spark.read.schema(ig.STORE_SCHEMA).parquet(out + "/store")
 
 

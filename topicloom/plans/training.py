@@ -97,30 +97,31 @@ def train_svm(spark: SparkSession, data_dir: str, c: float = 1.0, weighted: bool
     return ls.coefficient_rows(spark, wmat).where(F.col("label").isin(labels))
 
 
-def logreg_cross_validation(train: DataFrame, grid: list[float], k: int = 5,
-                            cv_tol: float = 1e-6) -> list[tuple[float, float]]:
+# Training rows in one partition while many models are fitted at once.
+ROWS_PER_PARTITION = 20_000
+
+
+def logreg_cross_validation(train: DataFrame, grid: list[float], k: int = 5) -> list[tuple[float, float]]:
     """(C, mean k-fold macro-F1) of logistic regression for each C of the grid."""
-    train = train.persist()
     sizes = {r[0]: r[1] for r in train.groupBy("fold").count().collect()}
     total = sum(sizes.values())
+    # Every optimiser step runs one task per partition, so partitions hold many rows.
+    train = train.repartition(max(1, total // ROWS_PER_PARTITION)).persist()
 
-    def fold_score(c: float, fold: int) -> float:
-        # Fold fits only need their predicted labels, so they stop at MLlib's
-        # default tolerance; the final refit converges fully.
-        fit_rows = train.where(F.col("fold") != fold)
-        model = md.fit_logreg(fit_rows, c, total - sizes.get(fold, 0), tol=cv_tol)
+    def fold_score(setting: tuple[float, int]) -> float:
+        c, fold = setting
+        model = md.fit_logreg(train.where(F.col("fold") != fold), c, total - sizes.get(fold, 0))
         return _macro_f1(model.transform(train.where(F.col("fold") == fold)))
 
-    # The k fits of one C are independent Spark jobs; run them concurrently.
-    rows = []
+    # All fits are independent Spark jobs; the slowest, with the largest C, start first.
+    settings = [(c, fold) for c in sorted(grid, reverse=True) for fold in range(k)]
     try:
-        with ThreadPoolExecutor(max_workers=k) as pool:
-            for c in grid:
-                scores = list(pool.map(lambda f, c=c: fold_score(c, f), range(k)))
-                rows.append((float(c), sum(scores) / len(scores)))
+        train.count()
+        with ThreadPoolExecutor(max_workers=train.sparkSession.sparkContext.defaultParallelism) as pool:
+            scores = dict(zip(settings, pool.map(fold_score, settings)))
     finally:
         train.unpersist()
-    return rows
+    return [(float(c), sum(scores[c, fold] for fold in range(k)) / k) for c in grid]
 
 
 def grid_search(spark: SparkSession, data_dir: str, grid: list[float] = md.C_GRID, k: int = 5,
@@ -130,6 +131,7 @@ def grid_search(spark: SparkSession, data_dir: str, grid: list[float] = md.C_GRI
     _, _, data = tfidf_vectors(spark, data_dir)
     train = _train(data)
     rows = logreg_cross_validation(train, grid, k)
+    train = train.coalesce(max(1, train.count() // ROWS_PER_PARTITION)).persist()
     best_c = sorted(rows, key=lambda r: (-r[1], r[0]))[0][0]
     out = out_dir or storage.new_folder(spark, "grid_search")
     model = md.fit_logreg(train, best_c, train.count())

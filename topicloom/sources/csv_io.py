@@ -9,6 +9,11 @@ so the two survive a round trip.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Spark's reader takes a quoted empty field for a NULL; this stand-in, made of
+# private-use characters, keeps the two apart until the fields are read.
+_EMPTY = "\uE000\uE001"
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -40,6 +45,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, required: tuple[str, .
     full = ", ".join(f"`{c}` string" if c not in wanted else
                      next(s.strip() for s in schema.split(",") if s.strip().split(" ")[0] == c)
                      for c in header)
-    df = (spark.read.schema(full).options(**_WRITE_OPTIONS).option("multiLine", "true")
+    df = (spark.read.schema(full).options(**_WRITE_OPTIONS).option("multiLine", "true").option("emptyValue", _EMPTY)
           .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
-    return df.select(*wanted)
+    texts = {c for c, kind in df.dtypes if kind == "string"}
+    return df.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c)
+                       for c in wanted])

@@ -4,8 +4,9 @@ A poll row holds the raw bytes a feed returned. Everything here is built from
 Spark expressions, so a poll table of any size is processed in parallel:
 
 * bytes are decoded by the charset in the XML declaration; single-byte
-  Cyrillic (windows-1251) is decoded as Latin-1 and then mapped code point by
-  code point with ``translate``, so no Python runs per row;
+  charsets are decoded as Latin-1 and then mapped code point by code point with
+  ``translate``, so no Python runs per row; a body in an unknown charset has no
+  readable root and is quarantined as 'not_feed';
 * the body is classified ('ok', 'empty', 'not_feed', 'truncated') from its root
   element and whether that element is closed;
 * the body is cut into ``<item>`` / ``<entry>`` fragments, each parsed on its own
@@ -18,12 +19,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The 128 upper code points of windows-1251 (bytes 0x80-0xFF), in byte order;
-# the one unassigned byte (0x98) maps to U+FFFD.
-_HIGH_BYTES_LATIN1 = bytes(range(0x80, 0x100)).decode("latin-1")
-_HIGH_BYTES_CP1251 = bytes(range(0x80, 0x100)).decode("cp1251", errors="replace")
-
-SINGLE_BYTE_CYRILLIC = ("windows-1251", "cp1251", "win-1251", "x-cp1251")
+_HIGH_BYTES = bytes(range(0x80, 0x100))
+# Single-byte charsets and other names they are declared by.
+SINGLE_BYTE = {
+    "cp1251": ("windows-1251", "cp1251", "win-1251", "x-cp1251"),
+    "koi8-r": ("koi8-r", "koi8r", "cskoi8r"),
+    "koi8-u": ("koi8-u",),
+    "cp866": ("ibm866", "cp866", "866"),
+    "iso8859-5": ("iso-8859-5", "iso8859-5", "cyrillic"),
+    "cp1252": ("windows-1252", "cp1252", "iso-8859-1", "latin1", "latin-1", "us-ascii", "ascii"),
+    "iso8859-15": ("iso-8859-15", "latin-9"),
+    "cp1250": ("windows-1250", "cp1250"),
+    "iso8859-2": ("iso-8859-2", "latin2"),
+}
 
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                 "excludeAttribute": "true", "ignoreSurroundingSpaces": "false"}
@@ -35,8 +43,9 @@ RSS_SCHEMA = ("title array<string>, link array<string>, pubDate array<string>, "
 ATOM_SCHEMA = ("title array<string>, summary array<string>, updated array<string>, _corrupt string")
 ATOM_LINK_SCHEMA = "link array<struct<_href: string>>, _corrupt string"
 
-_ROOT_PATTERN = ("^[\\x{FEFF}\\s]*(?:<\\?xml[^>]*\\?>\\s*)?(?:<!--(?s:.*?)-->\\s*|<!DOCTYPE[^>]*>\\s*)*"
+_ROOT_PATTERN = ("^[\\x{FEFF}\\s]*(?:<\\?(?s:.*?)\\?>\\s*|<!DOCTYPE[^>\\[]*(?:\\[[^\\]]*\\])?[^>]*>\\s*)*"
                  "<([A-Za-z_][A-Za-z0-9_.:-]*)")
+_COMMENT_OR_CDATA = "(?s)<!--.*?-->|<!\\[CDATA\\[(.*?)\\]\\]>"
 
 
 def declared_charset(content: Column | str) -> Column:
@@ -48,15 +57,28 @@ def declared_charset(content: Column | str) -> Column:
 
 
 def decode_body(content: Column | str) -> Column:
-    """Body text decoded by its declared charset (UTF-8 or windows-1251).
+    """Body text decoded by its declared charset; NULL if the charset is unknown.
 
     A malformed UTF-8 sequence (a body cut inside a character) becomes U+FFFD
     instead of failing the job; such a body is then classified by its shape
     (usually 'truncated')."""
     c = F.col(content) if isinstance(content, str) else content
-    cs = declared_charset(c)
-    cyr = F.translate(F.decode(c, "ISO-8859-1"), _HIGH_BYTES_LATIN1, _HIGH_BYTES_CP1251)
-    return F.when(cs.isin(*SINGLE_BYTE_CYRILLIC), cyr).otherwise(F.make_valid_utf8(c.cast("string")))
+    charset = declared_charset(c)
+    latin1 = F.decode(c, "ISO-8859-1")
+    text = F.when(charset.isin("utf-8", "utf8"), F.make_valid_utf8(c.cast("string")))
+    for codec, names in SINGLE_BYTE.items():
+        text = text.when(charset.isin(*names), F.translate(latin1, _HIGH_BYTES.decode("latin-1"),
+                                                           _HIGH_BYTES.decode(codec, errors="replace")))
+    return text
+
+
+def plain_markup(body: Column) -> Column:
+    """Drop comments and write CDATA sections as escaped text, so that every '<' left is markup."""
+    inside = F.regexp_extract_all(body, F.lit(_COMMENT_OR_CDATA), F.lit(1))
+    escape = lambda t: F.replace(F.replace(F.replace(t, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+    pieces = F.zip_with(F.split(body, _COMMENT_OR_CDATA, -1), inside,
+                        lambda gap, t: F.concat(gap, F.coalesce(escape(t), F.lit(""))))
+    return F.when(F.contains(body, F.lit("<!")), F.array_join(pieces, "")).otherwise(body)
 
 
 def snapshot_scan(polls: DataFrame, feed_list: DataFrame) -> DataFrame:
@@ -71,11 +93,11 @@ def snapshot_scan(polls: DataFrame, feed_list: DataFrame) -> DataFrame:
 def classify_bodies(polls: DataFrame) -> DataFrame:
     """Adds ``body`` (decoded text), ``root`` and ``body_status``:
     'ok', 'empty', 'not_feed' or 'truncated' (NULL for failed polls)."""
-    p = polls.withColumn("body", F.when(F.col("content").isNotNull(), decode_body("content")))
+    p = polls.withColumn("body", F.when(F.col("content").isNotNull(), plain_markup(decode_body("content"))))
     root = F.lower(F.regexp_extract(F.coalesce("body", F.lit("")), _ROOT_PATTERN, 1))
     p = p.withColumn("root", root)
-    closed = F.contains(F.col("body"), F.concat(F.lit("</"), F.regexp_extract("body", _ROOT_PATTERN, 1),
-                                                 F.lit(">")))
+    closed = F.when(F.col("root") == "rss", F.col("body").rlike("(?i)</rss\\s*>")).otherwise(
+        F.col("body").rlike("(?i)</feed\\s*>"))
     status = (F.when(~F.col("ok") | F.col("content").isNull(), F.lit(None).cast("string"))
               .when(F.octet_length("content") == 0, "empty")
               .when(~F.col("root").isin("rss", "feed"), "not_feed")
@@ -85,7 +107,7 @@ def classify_bodies(polls: DataFrame) -> DataFrame:
 
 
 def _fragments(body: Column, tag: str) -> Column:
-    return F.regexp_extract_all(body, F.lit(f"(?s)<{tag}(?:\\s[^>]*)?>.*?</{tag}>|<{tag}(?:\\s[^>]*)?/>"), 0)
+    return F.regexp_extract_all(body, F.lit(f"(?s)<{tag}(?:\\s[^>]*)?>.*?</{tag}\\s*>|<{tag}(?:\\s[^>]*)?/>"), 0)
 
 
 def item_fragments(bodies: DataFrame) -> DataFrame:
