@@ -101,8 +101,11 @@ def train_svm(spark: SparkSession, data_dir: str, c: float = 1.0, weighted: bool
 ROWS_PER_PARTITION = 20_000
 
 
-def logreg_cross_validation(train: DataFrame, grid: list[float], k: int = 5) -> list[tuple[float, float]]:
-    """(C, mean k-fold macro-F1) of logistic regression for each C of the grid."""
+def logreg_cross_validation(train: DataFrame, grid: list[float], k: int = 5,
+                            tol: float = 1e-6) -> list[tuple[float, float]]:
+    """(C, mean k-fold macro-F1) of logistic regression for each C of the grid.
+
+    Fold fits stop when a step changes the loss by less than the share ``tol``."""
     sizes = {r[0]: r[1] for r in train.groupBy("fold").count().collect()}
     total = sum(sizes.values())
     # Every optimiser step runs one task per partition, so partitions hold many rows.
@@ -110,7 +113,7 @@ def logreg_cross_validation(train: DataFrame, grid: list[float], k: int = 5) ->
 
     def fold_score(setting: tuple[float, int]) -> float:
         c, fold = setting
-        model = md.fit_logreg(train.where(F.col("fold") != fold), c, total - sizes.get(fold, 0))
+        model = md.fit_logreg(train.where(F.col("fold") != fold), c, total - sizes.get(fold, 0), tol=tol)
         return _macro_f1(model.transform(train.where(F.col("fold") == fold)))
 
     # All fits are independent Spark jobs; the slowest, with the largest C, start first.
