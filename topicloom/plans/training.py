@@ -14,6 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -300,18 +302,27 @@ def pooled_features(spark: SparkSession, data_dir: str, seed: int = 42):
     return data, dim, n_classes
 
 
+# Optimiser steps between two looks at the validation rows.
+STEPS_PER_EPOCH = 10
+
+
 def early_stopping_history(data: DataFrame, dim: int, n_classes: int, epochs: int = EPOCHS,
                            patience: int = PATIENCE, min_delta: float = MIN_DELTA, seed: int = 42):
-    """Train epoch by epoch (one optimiser pass each, warm-started); stop after
+    """Train epoch by epoch on standardised inputs, each epoch ``STEPS_PER_EPOCH``
+    optimiser steps from where the last one ended; stop after
     ``patience`` epochs without a validation macro-F1 gain above ``min_delta``
     and restore the best. The best score starts at 0 and moves only on a
     qualifying gain. Returns (history rows, restored model)."""
     train = data.where(F.col("split") == "train")
     val = data.where(F.col("split") == "val")
+    # Pooled vectors are short, and sigmoid layers hardly tell them apart unscaled.
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(train)
+    train, val = scaler.transform(train).persist(), scaler.transform(val).persist()
     best_f1, best_epoch, best_model, waited = 0.0, None, None, 0
     weights, history, model = None, [], None
     for epoch in range(1, epochs + 1):
-        model = md.fit_feedforward(train, dim, n_classes, max_iter=1, seed=seed, initial_weights=weights)
+        model = md.fit_feedforward(train, dim, n_classes, max_iter=STEPS_PER_EPOCH, seed=seed,
+                                   initial_weights=weights, features_col="scaled")
         weights = model.weights
         f1 = _macro_f1(model.transform(val))
         improved = f1 > best_f1 + min_delta
@@ -322,7 +333,9 @@ def early_stopping_history(data: DataFrame, dim: int, n_classes: int, epochs: in
         history.append((epoch, f1, improved))
         if waited >= patience:
             break
-    return history, best_epoch, (best_model or model)
+    train.unpersist()
+    val.unpersist()
+    return history, best_epoch, PipelineModel(stages=[scaler, best_model or model])
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
