@@ -92,7 +92,7 @@ def repeated_lines(docs: DataFrame, min_words: int, key: str = "doc_id", text: s
     kept = lines.filter("words > 0").join(repeated, "id", "left_semi")
     # Written once in the order of documents and lines, so the numbers are places in that order.
     placed = storage.materialize(
-        kept.repartitionByRange("key", "mark").sortWithinPartitions("key", "mark", "line").dropDuplicates(["key", "mark", "line"])
+        kept.dropDuplicates(["key", "mark", "line"]).repartitionByRange("key", "mark")
         .sortWithinPartitions("key", "mark", "line").withColumn("at", F.monotonically_increasing_id()), "placed")
     firsts = placed.groupBy("id").agg(F.min("at").alias("rank"))
     runs = placed.groupBy("key", "mark", (F.col("at") - F.col("line")).alias("shift")).agg(
