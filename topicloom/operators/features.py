@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions import text as tx
-from topicloom.operators.bounded import broadcast_bounded, broadcast_if_small
+from topicloom.operators.bounded import broadcast_bounded
 
 # Runs of two or more Unicode letters, digits or underscores (a word-char run).
 TERM_TOKEN_PATTERN = "[\\p{L}\\p{N}_]{2,}"
@@ -139,10 +139,13 @@ def uniform_noise(seed: int, word: Column, dim: int, low: float = -0.05, high: f
     return F.array(*[one(i) for i in range(dim)])
 
 
-def embedding_table(vocab: DataFrame, vectors: DataFrame, dim: int, seed: int = 42) -> DataFrame:
+def embedding_table(vocab: DataFrame, vectors: DataFrame, dim: int, seed: int = 42,
+                    vocab_bound: int = 50_002) -> DataFrame:
     """idx, word, pretrained, vector: the pretrained vector, else seeded noise."""
-    v = vectors.groupBy("word").agg(F.min_by("vector", "line_no").alias("_v"))
-    j = vocab.select("idx", "word").join(broadcast_if_small(v), "word", "left")
+    # Cut to the vocabulary first: a pretrained table can hold gigabytes of vectors.
+    known = vectors.join(broadcast_bounded(vocab.select("word"), vocab_bound), "word", "left_semi")
+    v = known.groupBy("word").agg(F.min_by("vector", "line_no").alias("_v"))
+    j = vocab.select("idx", "word").join(v, "word", "left")
     return j.select("idx", "word", F.col("_v").isNotNull().alias("pretrained"),
                     F.coalesce(F.col("_v"), uniform_noise(seed, F.col("word"), dim)).alias("vector"))
 

@@ -16,14 +16,12 @@ from topicloom.functions import dates
 from topicloom.functions import text as tx
 from topicloom.functions.html import html_to_text
 from topicloom.operators import corpus as cp
-from topicloom.operators import features as ft
 from topicloom.operators import ingest as ig
-from topicloom.operators import scoring as sc
 from topicloom.operators import search as se
 from topicloom.operators.labels import dedup_first
-from topicloom.plans import corpus, modelling
+from topicloom.plans import corpus, persistence
 from topicloom.sources import feeds as fd
-from topicloom.sources import storage
+from topicloom.sources import storage, stores
 from topicloom.sources.tables import read_table
 
 ARRIVAL = ["fetched_at", "poll_id", "item_pos"]
@@ -177,7 +175,8 @@ def entries_with_text(entries: DataFrame) -> DataFrame:
 def preprocess_entries(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Serving text profile: title + ' ' + readable description, cleaned and
     lemmatised, stop words kept. Adds ``processed``."""
-    docs = entries.withColumn("doc_id", F.struct("poll_id", "entry_pos"))
+    # Written once: the texts are joined back to their entries, whose markup is costly to parse.
+    docs = storage.materialize(entries, "entries").withColumn("doc_id", F.struct("poll_id", "entry_pos"))
     text = tx.compose_text("title", "description")
     staged = docs.select("doc_id", text.alias("_raw"))
     processed = cp.preprocess(staged, "doc_id", dictionary, [], F.col("_raw"), out="processed")
@@ -200,34 +199,29 @@ def require_content(spark: SparkSession, data_dir: str) -> DataFrame:
     return se.require_content(e).select("poll_id", "entry_pos", "title", "description")
 
 
-def serving_scorer(spark: SparkSession, data_dir: str):
-    """Fit the centroid model on the archive once and return a function that
-    adds prediction and confidence_score to an entries DataFrame.
-
-    The model's coefficient table and vocabulary are written once, so every
-    call (one per micro-batch in a stream) reads them instead of refitting.
-    """
-    f = modelling.tfidf_features(spark, data_dir)
-    coef = storage.materialize(sc.centroid_model(f.weights, f.train), "centroid_coef")
-    labels = sorted(r[0] for r in f.train.select("label").distinct().collect())
+def saved_model_scorer(spark: SparkSession, data_dir: str, models_dir: str, name: str):
+    """A function that adds prediction and confidence_score to an entries DataFrame,
+    using the model saved as ``name`` under ``models_dir``."""
+    stores.find_model(spark, models_dir, name)  # an unknown name fails here, before any work
     dictionary = storage.materialize(corpus.dictionary(spark, data_dir), "lemma_dictionary")
-    vocab = f.vocab
 
     def score(entries: DataFrame) -> DataFrame:
-        processed = preprocess_entries(entries, dictionary)
+        processed = storage.materialize(preprocess_entries(entries, dictionary), "processed")
         keyed = processed.withColumn("doc_id", F.struct("poll_id", "entry_pos"))
-        terms = ft.ngram_terms(keyed, text="processed")
-        w = ft.tfidf_transform(terms, vocab, modelling.MAX_FEATURES)
-        label_arr = F.array(*[F.lit(int(x)) for x in labels]) if labels else F.array().cast("array<int>")
-        scores = sc.linear_scores(w, coef, keyed, label_arr, modelling.MAX_FEATURES)
-        scored = scores.select("doc_id", sc.argmax_label("scores").alias("prediction"),
-                               sc.softmax("scores").alias("_p"))
-        scored = scored.withColumn("confidence_score", F.element_at("_p", F.col("prediction") + 1)).drop("_p")
-        return keyed.join(scored, "doc_id").drop("doc_id")
+        scored = persistence.score_with_model(spark, models_dir, name, keyed, text="processed")
+        return keyed.join(scored.withColumnRenamed("confidence", "confidence_score"), "doc_id").drop("doc_id")
 
     return score
 
 
+def serving_scorer(spark: SparkSession, data_dir: str):
+    """Fit and save the centroid model on the archive, then score with it; every
+    call (one per micro-batch in a stream) reads the saved model."""
+    models_dir = storage.new_folder(spark, "models")
+    persistence.save_centroid_model(spark, data_dir, models_dir)
+    return saved_model_scorer(spark, data_dir, models_dir, "centroid")
+
+
 def score_entries(spark: SparkSession, data_dir: str, entries: DataFrame) -> DataFrame:
     """Adds prediction and confidence_score from the centroid model fitted on
     the archive; each entry is scored once."""
@@ -260,17 +254,22 @@ def latest_served_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = p.groupBy("feed_url").agg(F.max(F.struct("fetched_at", "poll_id"))["poll_id"].alias("poll_id"))
     served = (latest.join(state.select("poll_id", "served_poll_id"), "poll_id")
               .join(F.broadcast(fl), "feed_url").select("served_poll_id", "feed_pos"))
-    entries = fd.feed_entries(polls(spark, data_dir))
+    bodies = polls(spark, data_dir).join(served.select(F.col("served_poll_id").alias("poll_id")), "poll_id", "left_semi")
+    entries = fd.feed_entries(bodies)
     return entries.join(served, entries["poll_id"] == served["served_poll_id"]).drop("served_poll_id")
 
 
 def topic_search(spark: SparkSession, data_dir: str, target: int = 0, days: int | None = None,
-                 as_of: dt.datetime = se.DEFAULT_AS_OF, threshold: float = 0.4, limit: int = 20) -> DataFrame:
-    """Newest entries confidently about topic ``target`` within the period."""
+                 as_of: dt.datetime = se.DEFAULT_AS_OF, threshold: float = 0.4, limit: int = 20,
+                 models_dir: str | None = None, model: str = "centroid") -> DataFrame:
+    """Newest entries confidently about topic ``target`` within the period, by the
+    model saved as ``model`` under ``models_dir``; without a folder, by a centroid
+    model fitted on the archive."""
+    score = saved_model_scorer(spark, data_dir, models_dir, model) if models_dir else serving_scorer(spark, data_dir)
     e = latest_served_entries(spark, data_dir).withColumn("datetime", dates.parse_published("published"))
     e = se.period_filter(e, "datetime", days, as_of)
     e = se.require_content(entries_with_text(e))
-    s = se.confident(score_entries(spark, data_dir, e), target, threshold)
+    s = se.confident(score(e), target, threshold)
     return se.newest_cards(se.result_cards(s), limit)
 
 

@@ -9,6 +9,7 @@ before dedup): normalise -> drop blocked -> map -> keyword rules -> label ids
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,17 +80,18 @@ def unmapped_rubrics(spark: SparkSession, data_dir: str) -> DataFrame:
                                _taxonomy(spark, data_dir))
 
 
-def mapped_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapped_corpus(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean corpus rows that survive the blocklist and the taxonomy:
     doc_id, lemmatized_text, rubric, topic (before keyword rules)."""
-    c = corpus.clean_corpus(spark, data_dir).withColumn("rubric", tx.normalize_rubric("category"))
+    clean = corpus.clean_corpus(spark, data_dir) if clean is None else clean
+    c = clean.withColumn("rubric", tx.normalize_rubric("category"))
     kept = lb.drop_blocked(c, _blocklist(spark, data_dir))
     return lb.map_rubrics(kept, _taxonomy(spark, data_dir)).select("doc_id", "lemmatized_text", "rubric", "topic")
 
 
-def overridden_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def overridden_corpus(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Mapped corpus after keyword rules: adds matched_rule, topic overwritten."""
-    return lb.apply_keyword_rules(mapped_corpus(spark, data_dir), _rules(spark, data_dir), "lemmatized_text")
+    return lb.apply_keyword_rules(mapped_corpus(spark, data_dir, clean), _rules(spark, data_dir), "lemmatized_text")
 
 
 def keyword_override(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,24 +108,36 @@ def dedup_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select(F.col("doc_id").alias("id"), "lemmatized_text", "topic", "n_copies")
 
 
-def labelled_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(labelled corpus, label map). Corpus columns: doc_id, lemmatized_text,
-    category_clean, label; label map: topic, label, first_id."""
-    # The text pipeline runs once: label ids, the join back and the dedup all
-    # read the written intermediate instead of re-cleaning and re-lemmatising.
-    over = storage.materialize(overridden_corpus(spark, data_dir))
-    label_dim = lb.encode_labels(over, "topic", "doc_id")
-    labelled = lb.attach_labels(over, label_dim)
-    dedup = lb.dedup_first(labelled, "lemmatized_text", "doc_id", ["topic", "label"])
-    out = dedup.select("doc_id", "lemmatized_text", F.col("topic").alias("category_clean"),
-                       F.col("label").cast("int").alias("label"))
-    return storage.materialize(out), label_dim
+@dataclass
+class Corpora:
+    """The written corpora of one job, so that every step reads them instead of
+    cleaning and lemmatising the archive again."""
+    clean: DataFrame      # doc_id, lemmatized_text, category
+    labelled: DataFrame   # doc_id, lemmatized_text, category_clean, label
+    label_map: DataFrame  # topic, label, first_id
 
 
-def label_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_corpora(spark: SparkSession, data_dir: str) -> Corpora:
+    """Clean and label the archive, with one pass over its texts."""
+    clean = storage.materialize(corpus.clean_corpus(spark, data_dir), "clean")
+    over = storage.materialize(overridden_corpus(spark, data_dir, clean), "mapped")
+    label_map = storage.materialize(lb.encode_labels(over, "topic", "doc_id"), "label_map")
+    dedup = lb.dedup_first(lb.attach_labels(over, label_map), "lemmatized_text", "doc_id", ["topic", "label"])
+    labelled = dedup.select("doc_id", "lemmatized_text", F.col("topic").alias("category_clean"),
+                            F.col("label").cast("int").alias("label"))
+    return Corpora(clean, storage.materialize(labelled, "labelled"), label_map)
+
+
+def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, lemmatized_text, category_clean, label."""
+    return build_corpora(spark, data_dir).labelled
+
+
+def label_funnel(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Row counts through the labelling job, computed in one aggregate pass."""
     rules = _rules(spark, data_dir)
-    c = corpus.clean_corpus(spark, data_dir).withColumn("rubric", tx.normalize_rubric("category"))
+    clean = corpus.clean_corpus(spark, data_dir) if clean is None else clean
+    c = clean.withColumn("rubric", tx.normalize_rubric("category"))
     blocked = _blocklist(spark, data_dir).select("rubric").distinct().withColumn("_blocked", F.lit(True))
     tax = _taxonomy(spark, data_dir).select("rubric", F.lit(True).alias("_mapped"))
     f = (c.join(broadcast_if_small(blocked), "rubric", "left")
@@ -144,8 +158,7 @@ def label_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled, _ = labelled_corpus(spark, data_dir)
-    g = labelled.groupBy(F.col("category_clean").alias("topic"), "label").agg(F.count(F.lit(1)).alias("n"))
+    g = labelled_corpus(spark, data_dir).groupBy(F.col("category_clean").alias("topic"), "label").agg(F.count(F.lit(1)).alias("n"))
     w = Window.orderBy(F.col("n").desc(), F.col("label").asc())
     return g.select(F.row_number().over(w).cast("int").alias("rank"), "topic", "label", "n")
 
@@ -170,8 +183,8 @@ def label_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Whole labelling job: writes the labelled corpus as CSV with the label map
     beside it, logs the funnel, and returns the corpus read back."""
     out = out_dir or storage.new_folder(spark, "labelled_corpus")
-    labelled, label_dim = labelled_corpus(spark, data_dir)
-    csv_io.write_csv(labelled, out + "/corpus")
-    save_label_map(label_dim, out + "/label_map")
-    label_funnel(spark, data_dir).write.mode("errorifexists").json(out + "/funnel")
+    c = build_corpora(spark, data_dir)
+    csv_io.write_csv(c.labelled, out + "/corpus")
+    save_label_map(c.label_map, out + "/label_map")
+    label_funnel(spark, data_dir, c.clean).write.mode("errorifexists").json(out + "/funnel")
     return csv_io.read_csv(spark, out + "/corpus", LABELLED_SCHEMA, required=("lemmatized_text", "label"))

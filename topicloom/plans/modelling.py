@@ -27,7 +27,7 @@ MAX_LEN = 200
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelling.labelled_corpus(spark, data_dir)[0]
+    return labelling.labelled_corpus(spark, data_dir)
 
 
 def _split(spark, data_dir) -> DataFrame:
@@ -63,6 +63,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 @dataclass
 class TfidfFeatures:
     """Everything the TF-IDF models share: split rows, terms, vocabulary, weights."""
+    corpora: labelling.Corpora
     docs: DataFrame       # doc_id, lemmatized_text, label, split (and helpers)
     train: DataFrame      # doc_id, label of training rows
     terms: DataFrame      # doc_id, term, n over all labelled docs
@@ -71,13 +72,22 @@ class TfidfFeatures:
 
 
 def tfidf_features(spark: SparkSession, data_dir: str, max_features: int = MAX_FEATURES) -> TfidfFeatures:
-    docs = _split(spark, data_dir)
+    corpora = labelling.build_corpora(spark, data_dir)
+    return fit_features(corpora, storage.materialize(sp.stratified_split(corpora.labelled)), max_features)
+
+
+def fit_vocabulary(train_terms: DataFrame, train: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
+    n_docs = train.agg(F.count(F.lit(1))).scalar()
+    return storage.materialize(ft.tfidf_fit(train_terms, n_docs, max_features=max_features), "vocabulary")
+
+
+def fit_features(corpora: labelling.Corpora, docs: DataFrame, max_features: int = MAX_FEATURES) -> TfidfFeatures:
+    """TF-IDF of ``docs``, its vocabulary fitted on the rows whose split is 'train'."""
     train = docs.where(F.col("split") == "train").select("doc_id", "label")
     terms = ft.ngram_terms(docs)
-    train_terms = terms.join(train.select("doc_id"), "doc_id", "left_semi")
-    vocab = ft.tfidf_fit(train_terms, train.agg(F.count(F.lit(1))).scalar(), max_features=max_features)
+    vocab = fit_vocabulary(terms.join(train.select("doc_id"), "doc_id", "left_semi"), train, max_features)
     weights = storage.materialize(ft.tfidf_transform(terms, vocab, max_features))
-    return TfidfFeatures(docs, train, terms, vocab, weights)
+    return TfidfFeatures(corpora, docs, train, terms, vocab, weights)
 
 
 def ngram_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +104,8 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- sequences and embeddings --------------------------------------------
 
-def _sequence_parts(spark, data_dir):
-    docs = storage.materialize(sp.three_way_split(labelled(spark, data_dir)))
+def _sequence_parts(spark, data_dir, corpus: DataFrame | None = None):
+    docs = storage.materialize(sp.three_way_split(labelled(spark, data_dir) if corpus is None else corpus))
     vocab = ft.index_vocab(docs.where(F.col("split") == "train"))
     return docs, vocab
 
@@ -143,7 +153,7 @@ class Scored:
 
 def centroid_scores(spark: SparkSession, data_dir: str) -> Scored:
     f = tfidf_features(spark, data_dir)
-    coef = sc.centroid_model(f.weights, f.train)
+    coef = storage.materialize(sc.centroid_model(f.weights, f.train), "coefficients")
     scores = sc.linear_scores(f.weights, coef, f.docs, sc.class_labels(f.train), MAX_FEATURES)
     return Scored(f, coef, scores)
 
@@ -190,9 +200,12 @@ def validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Five largest coefficients per class with topic and term names."""
-    s = centroid_scores(spark, data_dir)
-    _, label_dim = labelling.labelled_corpus(spark, data_dir)
+    return top_terms(centroid_scores(spark, data_dir), k)
+
+
+def top_terms(s: Scored, k: int = 5) -> DataFrame:
+    """The ``k`` largest coefficients per class with topic and term names."""
+    label_dim = s.feats.corpora.label_map
     c = s.coef.join(s.feats.vocab.select("idx", "term"), "idx")
     w = Window.partitionBy("label").orderBy(F.col("coef").desc(), F.col("term").asc())
     top = c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -202,19 +215,19 @@ def top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 # ---- model comparison ----------------------------------------------------
 
-def model_test_sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def model_test_sets(spark: SparkSession, data_dir: str, s: Scored | None = None) -> dict[str, DataFrame]:
     """Scored test rows (label, prediction) of the centroid, majority and
     rubric models."""
-    s = centroid_scores(spark, data_dir)
-    preds = _predictions(s)
-    test = preds.where(F.col("split") == "test")
+    s = s or centroid_scores(spark, data_dir)
+    # Written once: the metrics of every model read these rows.
+    test = storage.materialize(_predictions(s).where(F.col("split") == "test").drop("scores"), "test_predictions")
     train = s.feats.train
     majority = (train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
                 .orderBy(F.col("n").desc(), F.col("label").asc()).limit(1).select("label").scalar())
     majority_test = test.select("doc_id", "label", majority.alias("prediction"))
     # The rubric model predicts the label id of the taxonomy topic before keyword rules.
-    mapped = labelling.mapped_corpus(spark, data_dir).select("doc_id", F.col("topic").alias("_rubric_topic"))
-    _, label_dim = labelling.labelled_corpus(spark, data_dir)
+    mapped = labelling.mapped_corpus(spark, data_dir, s.feats.corpora.clean).select("doc_id", F.col("topic").alias("_rubric_topic"))
+    label_dim = s.feats.corpora.label_map
     rubric = (test.select("doc_id", "label").join(mapped, "doc_id", "left")
               .join(F.broadcast(label_dim.select(F.col("topic").alias("_rubric_topic"),
                                                  F.col("label").alias("prediction"))), "_rubric_topic", "left")
@@ -242,21 +255,20 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroid-model scores of every archived article (labelled or not)."""
-    from topicloom.plans import corpus
-
     f = tfidf_features(spark, data_dir)
-    coef = sc.centroid_model(f.weights, f.train)
-    clean = corpus.clean_corpus(spark, data_dir)
-    terms = ft.ngram_terms(clean)
-    w = ft.tfidf_transform(terms, f.vocab, MAX_FEATURES)
+    coef = storage.materialize(sc.centroid_model(f.weights, f.train), "coefficients")
+    clean = f.corpora.clean
+    w = ft.tfidf_transform(ft.ngram_terms(clean), f.vocab, MAX_FEATURES)
     scores = sc.linear_scores(w, coef, clean, sc.class_labels(f.train), MAX_FEATURES)
-    _, label_dim = labelling.labelled_corpus(spark, data_dir)
-    pred = scores.select(F.col("doc_id").alias("id"), sc.argmax_label("scores").alias("prediction"),
-                         sc.softmax("scores").alias("_p"))
-    pred = pred.withColumn("confidence", F.element_at("_p", F.col("prediction") + 1))
-    return (pred.join(F.broadcast(label_dim.select(F.col("label").alias("prediction"), "topic")),
-                      "prediction", "left")
-            .select("id", "prediction", "topic", "confidence"))
+    return with_topic(scores, f.corpora.label_map).withColumnRenamed("doc_id", "id")
+
+
+def with_topic(scores: DataFrame, label_map: DataFrame) -> DataFrame:
+    """doc_id, prediction, topic and confidence (its softmax probability) from class scores."""
+    best = scores.select("doc_id", sc.argmax_label("scores").alias("prediction"), sc.softmax("scores").alias("_p"))
+    best = best.withColumn("confidence", F.element_at("_p", F.col("prediction") + 1))
+    topics = label_map.select(F.col("label").cast("int").alias("prediction"), "topic")
+    return best.join(topics, "prediction", "left").select("doc_id", "prediction", "topic", "confidence")
 
 
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:

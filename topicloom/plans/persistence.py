@@ -4,13 +4,15 @@ model comparison that use them."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators import evaluation as ev
 from topicloom.operators import features as ft
 from topicloom.operators import scoring as sc
-from topicloom.plans import corpus, labelling, modelling
+from topicloom.plans import corpus, labelling, modelling, training
 from topicloom.sources import csv_io, storage, stores
 from topicloom.sources.tables import read_table
 
@@ -23,9 +25,9 @@ def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     corpus read back with its declared schema."""
     out = out_dir or storage.new_folder(spark, "corpora")
     csv_io.write_csv(corpus.archive(spark, data_dir), out + "/raw")
-    csv_io.write_csv(corpus.clean_corpus(spark, data_dir), out + "/clean")
-    labelled, _ = labelling.labelled_corpus(spark, data_dir)
-    csv_io.write_csv(labelled, out + "/labelled")
+    c = labelling.build_corpora(spark, data_dir)
+    csv_io.write_csv(c.clean, out + "/clean")
+    csv_io.write_csv(c.labelled, out + "/labelled")
     return csv_io.read_csv(spark, out + "/labelled", labelling.LABELLED_SCHEMA,
                            required=("lemmatized_text", "label"))
 
@@ -40,8 +42,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every topic of topic_ids through the saved label map."""
     out = storage.new_folder(spark, "label_map")
-    _, label_dim = labelling.labelled_corpus(spark, data_dir)
-    labelling.save_label_map(label_dim, out)
+    labelling.save_label_map(labelling.build_corpora(spark, data_dir).label_map, out)
     saved = labelling.load_label_map(spark, out).select("topic", F.col("label").alias("label_id"))
     ids = read_table(spark, data_dir, "topic_ids").select("topic", F.col("label").alias("topic_ids_label"))
     return ids.join(F.broadcast(saved), "topic", "left").select("topic", "label_id", "topic_ids_label")
@@ -57,39 +58,65 @@ def metrics_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each model's unrounded metrics to results_<model>.json, then read
     every file back by pattern."""
     out = storage.new_folder(spark, "metrics")
-    stores.save_metrics(modelling.all_metrics(spark, data_dir), out)
+    stores.save_metrics(storage.materialize(modelling.all_metrics(spark, data_dir), "all_metrics"), out)
     return stores.load_metrics(spark, out, METRICS_SCHEMA).select("model", *ev.METRICS)
 
 
-def save_centroid_model(spark: SparkSession, data_dir: str, root: str, name: str = "centroid") -> str:
-    s = modelling.centroid_scores(spark, data_dir)
-    _, label_dim = labelling.labelled_corpus(spark, data_dir)
-    labels = s.feats.train.select("label").distinct()
+MODEL_PARTS = ["coefficients", "vocabulary", "label_map", "train_labels"]
+
+
+def save_linear_model(spark: SparkSession, f: modelling.TfidfFeatures, coef: DataFrame, root: str, name: str) -> str:
+    """Save a linear model over TF-IDF with its vocabulary and label map under ``name``."""
     return stores.save_table_model(spark, root, name, {
-        "coefficients": s.coef, "vocabulary": s.feats.vocab, "label_map": label_dim.select("label", "topic"),
-        "train_labels": labels})
+        "coefficients": coef, "vocabulary": f.vocab, "label_map": f.corpora.label_map.select("label", "topic"),
+        "train_labels": f.train.select("label").distinct()})
 
 
-def score_with_stored(spark: SparkSession, root: str, name: str, docs: DataFrame,
-                      text: str = "lemmatized_text") -> DataFrame:
-    """Score ``docs`` (doc_id, text) with a stored linear model: doc_id,
-    prediction, confidence, topic."""
-    m = stores.load_table_model(spark, root, name, ["coefficients", "vocabulary", "label_map", "train_labels"])
-    terms = ft.ngram_terms(docs, text=text)
-    w = ft.tfidf_transform(terms, m["vocabulary"], modelling.MAX_FEATURES)
+def score_with_linear(spark: SparkSession, path: str, docs: DataFrame, text: str = "lemmatized_text") -> DataFrame:
+    """Score ``docs`` (doc_id and ``text``) with the linear model saved at ``path``:
+    doc_id, prediction, topic, confidence."""
+    m = {part: spark.read.parquet(f"{path}/{part}") for part in MODEL_PARTS}
+    w = ft.tfidf_transform(ft.ngram_terms(docs, text=text), m["vocabulary"], modelling.MAX_FEATURES)
     scores = sc.linear_scores(w, m["coefficients"], docs, sc.class_labels(m["train_labels"]), modelling.MAX_FEATURES)
-    pred = scores.select("doc_id", sc.argmax_label("scores").alias("prediction"), sc.softmax("scores").alias("_p"))
-    pred = pred.withColumn("confidence", F.element_at("_p", F.col("prediction") + 1)).drop("_p")
-    return pred.join(F.broadcast(m["label_map"].withColumnRenamed("label", "prediction")), "prediction", "left")
+    return modelling.with_topic(scores, m["label_map"])
+
+
+def save_network(spark: SparkSession, net: training.TrainedNetwork, root: str, name: str) -> str:
+    """Save a feed-forward network with its words, their vectors and the label map under ``name``."""
+    return stores.save_table_model(spark, root, name, {
+        "embeddings": net.embeddings, "label_map": net.label_map.select("label", "topic")}, "neural", net.model)
+
+
+def score_with_network(spark: SparkSession, path: str, docs: DataFrame, text: str = "lemmatized_text") -> DataFrame:
+    """Like :func:`score_with_linear`, with the network saved at ``path``."""
+    embeddings = spark.read.parquet(f"{path}/embeddings")
+    scored = PipelineModel.load(f"{path}/network").transform(training.pooled_vectors(docs, embeddings, text))
+    p = scored.select("doc_id", F.transform(vector_to_array("probability"), lambda p: F.log(F.greatest(p, F.lit(1e-300)))).alias("scores"))
+    return modelling.with_topic(p, spark.read.parquet(f"{path}/label_map"))
+
+
+def score_with_model(spark: SparkSession, root: str, name: str, docs: DataFrame,
+                     text: str = "lemmatized_text") -> DataFrame:
+    """Score ``docs`` with the model of either family saved as ``name`` under ``root``:
+    doc_id, prediction, topic, confidence. An unknown name raises ``KeyError``."""
+    found = stores.find_model(spark, root, name)
+    score = score_with_network if found["family"] == "neural" else score_with_linear
+    return score(spark, found["path"], docs, text)
+
+
+def save_centroid_model(spark: SparkSession, data_dir: str, root: str, name: str = "centroid") -> modelling.TfidfFeatures:
+    """Fit and save the centroid model; returns the features it was fitted on."""
+    f = modelling.tfidf_features(spark, data_dir)
+    save_linear_model(spark, f, sc.centroid_model(f.weights, f.train), root, name)
+    return f
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the centroid model by name, reload it by name and score the
     labelled corpus with it."""
     root = storage.new_folder(spark, "models")
-    save_centroid_model(spark, data_dir, root)
-    labelled = modelling.labelled(spark, data_dir)
-    scored = score_with_stored(spark, root, "centroid", labelled)
+    labelled = save_centroid_model(spark, data_dir, root).corpora.labelled
+    scored = score_with_model(spark, root, "centroid", labelled)
     return scored.join(labelled.select("doc_id", "label"), "doc_id").select("doc_id", "label", "prediction")
 
 
@@ -97,9 +124,8 @@ def score_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Score every archived article with the stored centroid model and write
     the scores as a table."""
     out = out_dir or storage.new_folder(spark, "archive_scores")
-    save_centroid_model(spark, data_dir, out + "/models")
-    clean = corpus.clean_corpus(spark, data_dir)
-    scored = score_with_stored(spark, out + "/models", "centroid", clean)
+    clean = save_centroid_model(spark, data_dir, out + "/models").corpora.clean
+    scored = score_with_model(spark, out + "/models", "centroid", clean)
     scored.select(F.col("doc_id").alias("id"), "prediction", "topic", "confidence").write.parquet(out + "/scores")
     return spark.read.parquet(out + "/scores")
 
@@ -109,7 +135,8 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     marked; writes the best model's class report and confusion matrix and the
     centroid model's top terms beside it."""
     out = out_dir or storage.new_folder(spark, "comparison")
-    sets = modelling.model_test_sets(spark, data_dir)
+    scored = modelling.centroid_scores(spark, data_dir)
+    sets = modelling.model_test_sets(spark, data_dir, scored)
     board = None
     for name in sorted(sets):
         m = ev.summary_metrics(sets[name], name)
@@ -120,5 +147,5 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     best = board.where("best").select("model").first()[0]
     ev.class_report(sets[best]).write.parquet(out + "/class_report")
     ev.confusion_matrix(sets[best]).write.parquet(out + "/confusion_matrix")
-    modelling.top_terms_per_class(spark, data_dir).write.parquet(out + "/top_terms")
+    modelling.top_terms(scored).write.parquet(out + "/top_terms")
     return board.select("model", *ev.METRICS, "best")

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,16 @@ def train_logreg(spark: SparkSession, data_dir: str, c: float = 5.0) -> DataFram
     _, _, data = tfidf_vectors(spark, data_dir)
     train = _train(data)
     model = md.fit_logreg(train, c, train.count())
-    return md.logreg_coefficients(model, spark)
+    # MLlib also returns rows for label ids below the largest that no training row has.
+    return md.logreg_coefficients(model, spark).join(train.select(F.col("label").cast("int")).distinct(), "label", "left_semi")
+
+
+def most_probable(model, rows: DataFrame, labels: list[int]) -> DataFrame:
+    """``rows`` with prediction, the most probable of the training ``labels``, and confidence."""
+    p = model.transform(rows).drop("prediction").withColumn("_p", vector_to_array("probability"))
+    known = F.array(*[F.struct(F.col("_p")[k].alias("p"), F.lit(-k).alias("k")) for k in sorted(labels)])
+    return (p.withColumn("_best", F.array_max(known))
+            .withColumn("prediction", -F.col("_best.k")).withColumn("confidence", F.col("_best.p")).drop("_p", "_best"))
 
 
 def class_weight_column(train: DataFrame) -> DataFrame:
@@ -248,7 +258,6 @@ def train_baseline_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     f, vec, data = tfidf_vectors(spark, data_dir)
     train = _train(data)
     vec.write().save(out + "/vectorizer")
-    _, label_dim = labelling.labelled_corpus(spark, data_dir)
 
     lr_table = logreg_cross_validation(train, grid, k)
     best_c = sorted(lr_table, key=lambda r: (-r[1], r[0]))[0][0]
@@ -260,7 +269,7 @@ def train_baseline_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     svm_table, (svm_c, weighted), wmat, _ = svm_cross_validation(spark, f, grid, k)
     coef = storage.materialize(ls.coefficient_rows(spark, wmat), "svm_coefficients")
     stores.save_table_model(spark, out + "/models", "svm", {
-        "coefficients": coef, "vocabulary": f.vocab, "label_map": label_dim.select("label", "topic"),
+        "coefficients": coef, "vocabulary": f.vocab, "label_map": f.corpora.label_map.select("label", "topic"),
         "train_labels": f.train.select("label").distinct()})
     _save_params(spark, {"C": svm_c, "class_weight": "balanced" if weighted else None},
                  f"{out}/params/params_svm.json")
@@ -287,19 +296,23 @@ def _save_params(spark: SparkSession, params: dict, path: str) -> None:
 
 # ---- feed-forward network ----------------------------------------------------
 
-def pooled_features(spark: SparkSession, data_dir: str, seed: int = 42):
-    """(data, dim, n_classes): doc_id, label, split and pooled ``features``."""
-    docs, vocab = modelling._sequence_parts(spark, data_dir)
+def pooled_vectors(docs: DataFrame, embeddings: DataFrame, text: str = "lemmatized_text") -> DataFrame:
+    """doc_id and ``features``: the mean word vector of each text."""
+    dim = len(embeddings.select("vector").first()[0])
+    ids = ft.encode_sequences(docs, embeddings, text=text, max_len=modelling.MAX_LEN)
+    return ft.mean_pool(ids, embeddings, dim, modelling.MAX_LEN).select("doc_id", array_to_vector("pooled").alias("features"))
+
+
+def pooled_features(spark: SparkSession, data_dir: str, seed: int = 42, corpus: DataFrame | None = None):
+    """(data, embeddings, n_classes): data has doc_id, label, split and pooled ``features``."""
+    docs, vocab = modelling._sequence_parts(spark, data_dir, corpus)
     dim = modelling._vector_dim(spark, data_dir)
     vectors = ft.parse_word_vectors(read_table(spark, data_dir, "wordvec_lines"))
-    emb = ft.embedding_table(vocab, vectors, dim, seed)
-    pooled = ft.mean_pool(ft.encode_sequences(docs, vocab, max_len=modelling.MAX_LEN), emb, dim, modelling.MAX_LEN)
-    data = (pooled.join(docs.select("doc_id", "label", "split"), "doc_id")
-            .select("doc_id", F.col("label").cast("double").alias("label"), "split",
-                    array_to_vector("pooled").alias("features")))
-    data = storage.materialize(data)
+    emb = storage.materialize(ft.embedding_table(vocab, vectors, dim, seed), "embeddings")
+    labels = docs.select("doc_id", F.col("label").cast("double").alias("label"), "split")
+    data = storage.materialize(pooled_vectors(docs, emb).join(labels, "doc_id"))
     n_classes = int(docs.agg(F.max("label")).first()[0]) + 1
-    return data, dim, n_classes
+    return data, emb, n_classes
 
 
 # Optimiser steps between two looks at the validation rows.
@@ -339,19 +352,35 @@ def early_stopping_history(data: DataFrame, dim: int, n_classes: int, epochs: in
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    data, dim, k = pooled_features(spark, data_dir)
-    history, best_epoch, _ = early_stopping_history(data, dim, k)
+    data, emb, k = pooled_features(spark, data_dir)
+    history, best_epoch, _ = early_stopping_history(data, len(emb.select("vector").first()[0]), k)
     return spark.createDataFrame([(e, f, imp, e == best_epoch) for e, f, imp in history],
                                  "epoch int, val_macro_f1 double, improved boolean, restored boolean")
 
 
+@dataclass
+class TrainedNetwork:
+    model: PipelineModel
+    embeddings: DataFrame  # idx, word, pretrained, vector
+    label_map: DataFrame   # topic, label
+    data: DataFrame        # doc_id, label, split, features
+
+
+def fit_network(spark: SparkSession, data_dir: str, corpora: labelling.Corpora | None = None) -> TrainedNetwork:
+    """The early-stopped network over pooled word vectors, with a 70/10/20 split."""
+    corpora = corpora or labelling.build_corpora(spark, data_dir)
+    data, emb, k = pooled_features(spark, data_dir, corpus=corpora.labelled)
+    _, _, model = early_stopping_history(data, len(emb.select("vector").first()[0]), k)
+    return TrainedNetwork(model, emb, corpora.label_map, data)
+
+
 def train_feedforward_net(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """70/10/20 split, pooled embeddings, early-stopped network; saves the model
-    and returns its test metrics."""
+    """Fit the network, save it by the name 'fnn' and return its test metrics."""
+    from topicloom.plans import persistence
+
     out = out_dir or storage.new_folder(spark, "feedforward")
-    data, dim, k = pooled_features(spark, data_dir)
-    _, _, model = early_stopping_history(data, dim, k)
-    model.write().save(out + "/model")
-    m = _evaluate(model, data, "fnn")
+    net = fit_network(spark, data_dir)
+    persistence.save_network(spark, net, out + "/models", "fnn")
+    m = _evaluate(net.model, net.data, "fnn")
     m.write.json(out + "/metrics.json")
     return spark.read.json(out + "/metrics.json").select("model", *ev.METRICS)
