@@ -19,6 +19,34 @@ from topicloom.sources import feeds as fd
 from topicloom.sources import storage
 from topicloom.sources.tables import read_table
 
+# Reference SQL (DuckDB dialect, tables as views under their names); tests compare
+# the jobs with it.
+FEED_TOPIC_MIX_SQL = r"""
+WITH stored AS (
+    SELECT arg_min(coalesce(source, ''), id) AS source, arg_min(coalesce(category, ''), id) AS category
+    FROM news_archive GROUP BY coalesce(link, '')),
+rubrics AS (
+    SELECT source, trim(regexp_replace(lower(category), '[\t-\r\x1c-\x20\x85\p{Z}]+', ' ', 'g')) AS rubric FROM stored),
+known AS (
+    SELECT r.source, CASE WHEN r.rubric IN (SELECT rubric FROM rubric_blocklist) THEN 'blocked'
+                          WHEN t.topic IS NOT NULL THEN 'mapped' ELSE 'unmapped' END AS status, t.topic
+    FROM rubrics r LEFT JOIN rubric_topics t ON r.rubric = t.rubric),
+mix AS (
+    SELECT source, status, CASE WHEN status = 'mapped' THEN topic END AS topic, count(*) AS n FROM known GROUP BY 1, 2, 3)
+SELECT source, status, topic, n, n / sum(n) OVER (PARTITION BY source) AS share FROM mix
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH dated AS (
+    SELECT id, published_at, row_number() OVER (ORDER BY id) AS pos, count(*) OVER () AS total
+    FROM ({dates.PUBLISHED_AT_SQL}) WHERE published_at IS NOT NULL),
+usual AS (
+    SELECT a.id, any_value(a.published_at) AS published_at, quantile_disc(b.published_at, 0.5) AS usual_at
+    FROM dated a JOIN dated b ON abs(a.pos - b.pos) <= least(50, a.pos - 1, a.total - a.pos) GROUP BY a.id)
+SELECT id, source, published_at, usual_at, (epoch_us(usual_at) - epoch_us(published_at)) / 86400e6 AS lag_days
+FROM usual JOIN news_archive USING (id) WHERE usual_at - published_at >= INTERVAL 7 DAY
+"""
+
 
 # ---- edit histories --------------------------------------------------------
 
