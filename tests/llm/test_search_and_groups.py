@@ -69,19 +69,22 @@ def test_components_of_chains_and_empty_graphs(spark):
 
 
 def brute_line_dedup(texts, min_words):
-    """Delete every line that lies in a run of enough words which also starts at an earlier place."""
-    lines = [(t or "").split("\n") for t in texts]
+    """Delete every line that lies in a run of enough words which also starts at an earlier place, passing over blank lines."""
+    whole = [(t or "").split("\n") for t in texts]
+    at = [[i for i, x in enumerate(own) if x.split()] for own in whole]
+    lines = [[own[i] for i in numbers] for own, numbers in zip(whole, at)]
     places = [(d, i) for d, own in enumerate(lines) for i in range(len(own))]
     gone = set()
     for n, (d, i) in enumerate(places):
         for e, j in places[:n]:
             size = 0
-            while (i + size < len(lines[d]) and j + size < len(lines[e]) and lines[d][i + size] == lines[e][j + size]
-                   and lines[d][i + size].split()):
+            while (i + size < len(lines[d]) and j + size < len(lines[e]) and lines[d][i + size] == lines[e][j + size]):
                 size += 1
             if sum(len(x.split()) for x in lines[d][i : i + size]) >= min_words:
                 gone |= {(d, k) for k in range(i, i + size)}
-    return [None if t is None else "\n".join(x for i, x in enumerate(lines[d]) if (d, i) not in gone) for d, t in enumerate(texts)]
+    away = {(d, at[d][i]) for d, i in gone}
+    away |= {(d, k) for d, i in gone if (d, i + 1) in gone for k in range(at[d][i], at[d][i + 1])}
+    return [None if t is None else "\n".join(x for i, x in enumerate(whole[d]) if (d, i) not in away) for d, t in enumerate(texts)]
 
 
 @pytest.mark.parametrize("min_words", [1, 6, 25])
@@ -96,6 +99,13 @@ def test_repeated_lines_equal_brute_force(spark, min_words):
     assert got[0].gone == "x" and got[0].at == "y"
 
 
+def test_a_passage_of_paragraphs_is_one_run(spark):
+    first, second = " ".join(f"a{i}" for i in range(30)), " ".join(f"b{i}" for i in range(30))
+    texts = [f"one\n\n{first}\n\n{second}\n\nend", f"two\n\n{first}\n \n\n{second}\n\nstop", f"{first}\n{second}", f"{first}\n\nalone"]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 50).orderBy("doc_id").collect()
+    assert [(r.text, r.removed_lines) for r in got] == [(texts[0], 0), ("two\n\n\nstop", 4), ("", 2), (texts[3], 0)]
+
+
 def test_line_dedup_of_repeated_rows_and_empty_tables(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (None, "e f g h")]
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()

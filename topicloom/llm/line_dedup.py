@@ -1,6 +1,7 @@
 """Removal of line runs that repeat across a corpus, by prefix doubling over line ids.
 
-Lines that occur once can't be part of a repeat, so only runs of consecutive repeated
+Blank lines are passed over: a passage is the same with or without empty lines between its
+paragraphs. Lines that occur once can't be part of a repeat, so only runs of consecutive repeated
 lines are kept as sequences of line ids. Their suffixes are ranked in rounds: after round
 k, suffixes that start with the same 2^k lines share a rank, which is the place of the
 first of them; round k + 1 ranks pairs of the rank here and the rank 2^k lines further on.
@@ -15,6 +16,7 @@ stretches cover a maximal repeated run exactly.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from topicloom.sources import shipping, storage
 
 NO_KEY = -(2**63)
+WORD = re.compile(r"\S", re.ASCII)
 
 
 def _stretches(runs: DataFrame, min_words: int) -> DataFrame:
@@ -83,19 +86,22 @@ def repeated_lines(docs: DataFrame, min_words: int, key: str = "doc_id", text: s
 
     ``mark`` is the hash of the text, which tells apart texts that share a key.
     """
+    numbered = F.transform(F.split(text, "\n"), lambda words, line: F.struct(line.alias("line"), words.alias("words")))
+    # Lines with words are numbered on their own, so that blank lines don't end a run.
     lines = docs.select(
         F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.xxhash64(text).alias("mark"),
-        F.posexplode(F.split(text, "\n")).alias("line", "words")).select(
-        "key", "mark", "line", F.xxhash64(F.rtrim("words")).alias("id"), F.regexp_count("words", F.lit("\\S+")).alias("words"))
+        F.posexplode(F.filter(numbered, lambda x: x.words.rlike("\\S"))).alias("nth", "own")).select(
+        "key", "mark", "nth", "own.line", F.xxhash64(F.rtrim("own.words")).alias("id"),
+        F.regexp_count("own.words", F.lit("\\S+")).alias("words"))
     lines = storage.materialize(lines, "lines")
     repeated = lines.groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").select("id")
-    kept = lines.filter("words > 0").join(repeated, "id", "left_semi")
+    kept = lines.join(repeated, "id", "left_semi")
     # Written once in the order of documents and lines, so the numbers are places in that order.
     placed = storage.materialize(
         kept.dropDuplicates(["key", "mark", "line"]).repartitionByRange("key", "mark")
         .sortWithinPartitions("key", "mark", "line").withColumn("at", F.monotonically_increasing_id()), "placed")
     firsts = placed.groupBy("id").agg(F.min("at").alias("rank"))
-    runs = placed.groupBy("key", "mark", (F.col("at") - F.col("line")).alias("shift")).agg(
+    runs = placed.groupBy("key", "mark", (F.col("at") - F.col("nth")).alias("shift")).agg(
         F.min("at").alias("run"), F.array_sort(F.collect_list(F.struct("at", "words"))).alias("lines"))
     runs = storage.materialize(runs.select("run", "lines"), "runs")
     of_run = runs.select("run", F.explode("lines.at").alias("at"))
@@ -109,13 +115,29 @@ def repeated_lines(docs: DataFrame, min_words: int, key: str = "doc_id", text: s
     return placed.join(covered, "at").groupBy("key", "mark").agg(F.collect_set("line").alias("gone"))
 
 
+def _without(lines: list[str], gone: set[int]) -> list[str]:
+    """The lines whose numbers are not in ``gone``, without the blank lines between two deleted ones."""
+    kept, blank, deleted = [], [], False
+    for n, line in enumerate(lines):
+        if n in gone:
+            kept += [] if deleted else blank
+            blank, deleted = [], True
+        elif WORD.search(line):
+            kept += [*blank, line]
+            blank, deleted = [], False
+        else:
+            blank.append(line)
+    return kept + blank
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text: str = "text",
                         removed: str = "removed_lines") -> DataFrame:
     """Delete from every text the line runs of ``min_words`` words or more that an earlier place has too.
 
     Earlier means a smaller key, then an earlier line. All rows and columns come back, with the
     number of deleted lines in column ``removed``, which replaces a column of that name. Lines are
-    compared without trailing blanks; lines without words are never part of a run. A NULL text stays NULL
+    compared without trailing blanks. Lines without words neither count nor end a run, and are deleted between two
+    deleted lines. A NULL text stays NULL
     and a text that consists of later copies becomes ''. Equal rows are one document: all of them keep the same lines. Rows
     with a NULL key come first. An empty table gives an empty result.
     """
@@ -133,14 +155,15 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_id
         for batch in batches:
             drop = batch.column(batch.num_columns - 1)
             columns = batch.columns[:-1]
-            counts = pa.array(np.diff(drop.offsets.to_numpy()) * ~drop.is_null().to_numpy(zero_copy_only=False), pa.int32())
+            counts = np.zeros(len(drop), np.int32)
             if drop.null_count < len(drop):
                 texts = columns[at].to_pylist()
                 for i in np.flatnonzero(drop.is_valid().to_numpy(zero_copy_only=False)).tolist():
-                    numbers = set(drop[i].as_py())
-                    texts[i] = "\n".join(x for n, x in enumerate(texts[i].split("\n")) if n not in numbers)
+                    lines = texts[i].split("\n")
+                    kept = _without(lines, set(drop[i].as_py()))
+                    texts[i], counts[i] = "\n".join(kept), len(lines) - len(kept)
                 columns[at] = pa.array(texts, columns[at].type)
-            yield pa.RecordBatch.from_arrays([*columns, counts], [*batch.schema.names[:-1], removed])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], [*batch.schema.names[:-1], removed])
 
     schema = docs.withColumn(removed, F.lit(0)).schema
     return joined.mapInArrow(rewrite, schema)
