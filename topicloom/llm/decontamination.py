@@ -2,8 +2,10 @@
 
 Pigeonhole matching: an item that may differ in k characters is cut into k + 1 pieces, one
 of which must then occur unchanged. One pass of an Aho-Corasick automaton over a text finds all
-hits of all pieces; around each hit, Myers' bit-parallel algorithm computes the
-smallest edit distance between the item and any stretch of the text.
+hits of all pieces. Most hits of short pieces are chance, so the hit is first widened to groups of 2, 4, 8 ...
+neighbouring pieces: if n pieces together have fewer than n edits, so has one of the halves of the group, so
+no match is lost by giving up at a group of n pieces with n edits or more. Around the hits that are left,
+Myers' bit-parallel algorithm computes the smallest edit distance between the item and any stretch of the text.
 """
 
 from __future__ import annotations
@@ -63,13 +65,29 @@ class Matcher:
         self.seen: dict[tuple[int, str], int | None] = {}
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, item, edits) in enumerate(self.items):
-            cuts = [len(item) * k // (edits + 1) for k in range(edits + 2)]
-            for a, b in zip(cuts, cuts[1:]):
-                places.setdefault(item[a:b], []).append((n, b))
+            for k in range(edits + 1):
+                places.setdefault(item[self._cut(n, k) : self._cut(n, k + 1)], []).append((n, k))
         for piece, own in places.items():
             self.pieces.add_word(piece, own)
         self.pieces.make_automaton()
 
+    def _cut(self, n: int, k: int) -> int:
+        """Where piece ``k`` of an item begins."""
+        return len(self.items[n][1]) * k // (self.items[n][2] + 1)
+
+    def _neighbours_match(self, n: int, k: int, text: str, at: int) -> bool:
+        """Whether every group of pieces around piece ``k`` has fewer edits than pieces, for an item that begins near ``at``."""
+        item, edits = self.items[n][1:]
+        size = 2
+        while size <= edits:
+            first = k - k % size
+            last = min(first + size, edits + 1)
+            a, b, limit = self._cut(n, first), self._cut(n, last), last - first - 1
+            if best_distance(item[a:b], text[max(0, at + a - limit) : max(0, at + b + limit)], limit) is None:
+                return False
+            size *= 2
+        return True
+
     def _distance(self, n: int, stretch: str) -> int | None:
         if (n, stretch) not in self.seen:
             if len(self.seen) >= KEPT_STRETCHES:
@@ -81,8 +99,10 @@ class Matcher:
         """The smallest distance of each item that occurs in a normalised text."""
         starts: dict[int, set[int]] = {}
         for end, own in self.pieces.iter(text):
-            for n, stop in own:
-                starts.setdefault(n, set()).add(end + 1 - stop)
+            for n, k in own:
+                at = end + 1 - self._cut(n, k + 1)
+                if at not in starts.get(n, ()) and self._neighbours_match(n, k, text, at):
+                    starts.setdefault(n, set()).add(at)
         best: dict[int, int] = {}
         for n, found in starts.items():
             item, edits = self.items[n][1:]
@@ -95,7 +115,7 @@ class Matcher:
         return best
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, key: str = "doc_id",
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.1, key: str = "doc_id",
                       text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row for each document and benchmark item that occurs in it.
 
