@@ -3,7 +3,8 @@
 Every distinct entity of the corpus gets one surrogate, derived from a secret and the
 entity itself, so all mentions of it stay linked, however they are written. Surrogates that two
 entities would share, or that are themselves an entity of the corpus, are drawn again
-until all differ.
+until all differ. Short addresses and names would run out of surrogates of their length, so
+these grow by a letter with each further draw.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 # Letters of invented names by script: consonants and vowels take turns.
 SCRIPTS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
 MAX_DRAWS = 50
+# Draws of an address or name at its own length; later ones are longer.
+DRAWS_OF_LENGTH = 3
 
 
 def _kind(value: Column) -> Column:
@@ -53,11 +56,12 @@ def _parts(value: Column, kind: Column) -> Column:
 
 
 def _draw(secret: str, kind: Column, part: Column, attempt: int) -> Column:
-    """Surrogate of one part: as long as the part, with digits for digits and letters of its script for letters."""
+    """Surrogate of one part: as long as the part in the first draws, with digits for digits and letters of its script for letters."""
+    more = F.lit("a" * max(0, attempt + 1 - DRAWS_OF_LENGTH))
     digest = F.sha2(F.concat_ws("|", F.lit(secret), kind, part, F.lit(attempt)), 256)
     draw = lambda i: F.conv(F.substring(digest, F.pmod(i, F.lit(16)) * 4 + 1, F.lit(4)), 16, 10).cast("long") + i
     spell = lambda text, one: F.array_join(F.transform(F.split(text, ""), one), "")
-    local = F.substring_index(part, "@", 1)
+    local = F.concat(F.substring_index(part, "@", 1), more)
     email = F.concat(spell(local, lambda c, i: F.when(c.rlike("[0-9]"), _pick("0123456789", draw(i))).when(c.rlike("[a-z]"), _pick("abcdefghijklmnopqrstuvwxyz", draw(i))).otherwise(c)),
                      F.lit("@mail"), F.pmod(draw(F.lit(15)), F.lit(10)).cast("string"), F.lit(".example.org"))
     ip = F.array_join(F.transform(F.split(part, r"\."), lambda c, i: (F.pmod(draw(i), F.lit(254)) + 1).cast("string")), ".")
@@ -66,7 +70,7 @@ def _draw(secret: str, kind: Column, part: Column, attempt: int) -> Column:
     stem = F.substring(number, F.lit(1), F.length(part) - 1)
     number = F.when(keep == 1, F.array_max(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.when(
         F.call_function("luhn_check", F.concat(stem, d.cast("string"))), F.concat(stem, d.cast("string")))))).otherwise(number)
-    word = F.substring(part, 3, 1 << 20)
+    word = F.concat(F.substring(part, 3, 1 << 20), more)
 
     def name(consonants: str, vowels: str) -> Column:
         body = spell(word, lambda c, i: F.when(i % 2 == 0, _pick(consonants, draw(i))).otherwise(_pick(vowels, draw(i))))
@@ -90,7 +94,7 @@ def draw_surrogates(parts: DataFrame, secret: str) -> DataFrame:
         left = storage.materialize(left.join(free, ["kind", "part"], "left_anti"), "left")
         if left.isEmpty():
             return taken
-    raise ValueError("the corpus has more entities of one format than that format can tell apart")
+    raise ValueError("the corpus has more numbers of one format than that format can tell apart")
 
 
 def _render(value: Column, kind: Column, surrogates: Column) -> Column:
