@@ -81,3 +81,13 @@ def test_frequent_rows_fit_the_limit(spark):
         least = frequent_from(counts, limit)
         assert counts.filter(F.col("n") >= least).count() <= limit
     assert frequent_from(counts, 1000) == 1 and frequent_from(counts.filter("n > 99"), 5) == 1
+
+
+def test_forgotten_words_are_encoded_again(files, monkeypatch):
+    monkeypatch.setattr(token_alignment, "MEMORY_CHARS", 120)
+    with open(files[0], encoding="utf-8") as f, open(files[1], "rb") as g:
+        aligner = token_alignment.Aligner(f.read(), g.read())
+    for text in [f"some words stay {i} others go{i} {'é' * i}" for i in range(30)] * 2 + ["some words stay"]:
+        a, b, groups, links = aligner.align([text])[0]
+        want = by_brute_force(text, files)
+        assert (a, b, groups, [(x >> 32, x & 0xFFFFFFFF) for x in links.tolist()]) == want

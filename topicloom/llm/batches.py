@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import SparkSession
@@ -30,6 +31,12 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         yield batch.slice(start)
 
 
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start to before its stop, one range after the other."""
+    sizes = stops - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 @contextmanager
 def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
     """Pass at most ``rows`` rows at once to Python in the jobs run inside, for rows with long arrays."""

@@ -20,7 +20,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import rows_per_batch, text_slices
+from topicloom.llm.batches import ranges, rows_per_batch, text_slices
 from topicloom.sources import shipping, storage
 
 # Terms are ASCII letters and digits and whatever isn't ASCII; only A-Z are lower-cased.
@@ -71,7 +71,7 @@ class StratifiedIndex:
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ``k`` documents with their scores, and how many strata were read; of equal scores, lower ``places`` win."""
         at, ends = np.searchsorted(self.head_terms, terms), np.searchsorted(self.head_terms, terms, "right")
-        heads = _ranges(at, ends)
+        heads = ranges(at, ends)
         weight = np.repeat(weights, ends - at)
         bounds = np.bincount(self.stratum[self.heads[heads]], weight * self.impacts[self.heads[heads]], len(self.m))
         visits = np.argsort(-bounds, kind="stable")
@@ -83,9 +83,9 @@ class StratifiedIndex:
             done += int(chosen.sum())
             step *= 2
             read = chosen[self.stratum[self.heads[heads]]]
-            groups = _ranges(self.heads[heads[read]], self.heads[heads[read] + 1])
+            groups = ranges(self.heads[heads[read]], self.heads[heads[read] + 1])
             gain = np.repeat(weight[read], self.heads[heads[read] + 1] - self.heads[heads[read]]) * self.impacts[groups]
-            found = self.docs[_ranges(self.starts[groups], self.starts[groups + 1])]
+            found = self.docs[ranges(self.starts[groups], self.starts[groups + 1])]
             total = np.bincount(found, np.repeat(gain, self.starts[groups + 1] - self.starts[groups]))
             new = np.flatnonzero(total >= least)
             docs, scores = np.concatenate([docs, new]), np.concatenate([scores, total[new]])
@@ -100,12 +100,6 @@ class StratifiedIndex:
         return docs[best], scores[best].astype(np.int64), done
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """All whole numbers from each start to before its stop, one range after the other."""
-    sizes = stops - starts
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
 def _queries(queries: DataFrame, text: str) -> tuple[dict[bytes, int], list[tuple[int, np.ndarray]]]:
     """Numbers of all terms asked for, and the terms of each query."""
     numbers, asked = {}, []

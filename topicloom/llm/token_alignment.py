@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import text_slices
+from topicloom.llm.batches import ranges, text_slices
 from topicloom.llm.frequent import frequent_from
 from topicloom.sources import shipping, storage
 
 # Words are remembered until they hold this many characters together, and encoded this many characters at once.
-MEMORY_CHARS = 1_500_000
-ENCODE_CHARS = 200_000
+MEMORY_CHARS = 5_000_000
+ENCODE_CHARS = 20_000
 # Links whose counts are sent to every task; others are looked up by a shuffle.
 FREQUENT_LINKS = 1_000_000
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -64,40 +64,58 @@ class Aligner:
 
         self.a = tokenizers.Tokenizer.from_str(byte_vocabulary)
         self.a.encode_special_tokens = True
-        own = byte_level_characters()
-        self.a_bytes = {i: bytes(own[c] for c in t) if all(c in own for c in t) else t.encode() for t, i in self.a.get_vocab().items()}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        own = byte_level_characters()
+        a_bytes = [b""] * (1 + max(self.a.get_vocab().values()))
+        for token, i in self.a.get_vocab().items():
+            a_bytes[i] = bytes(own[c] for c in token) if all(c in own for c in token) else token.encode()
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_byte = np.array([self.b.is_byte(i) for i in range(len(pieces))])
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in zip(pieces, self.b_byte)]
-        self.seen: dict[str, tuple | None] = {}
+        b_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in zip(pieces, self.b_byte)]
+        self.a_bytes, self.b_bytes = np.array(a_bytes, object), np.array(b_bytes, object)
+        self.a_size, self.b_size = (np.array(list(map(len, side))) for side in (a_bytes, b_bytes))
+        # Each id as it stands in a list of groups: before another of its kind, and as the last one in its group.
+        self.names = np.array([f"{i}{mark}" for size, last in ((len(a_bytes), "|"), (len(b_bytes), ";")) for i in range(size) for mark in (",", last)], object)
+        self.places: dict[str, int] = {}  # of words in the lists below; -1 for those that tokens don't give back
+        self.groups: list[str] = []
+        self.sizes = np.zeros((3, 0), np.int64)  # tokens of A, tokens of B and links of each word
+        self.links = np.zeros(0, np.int64)
         self.room = MEMORY_CHARS
 
-    def tokens(self, text: str) -> tuple[list[int], np.ndarray, list[int], np.ndarray] | None:
+    def _forget(self) -> None:
+        """Make room: of the words seen first, which are mostly frequent ones, a third of the memory stays."""
+        kept, self.room = {}, MEMORY_CHARS
+        for word, at in self.places.items():
+            if at == len(kept) and self.room > MEMORY_CHARS * 2 // 3:
+                kept[word] = at
+                self.room -= len(word)
+        self.places, self.groups, self.sizes = kept, self.groups[: len(kept)], self.sizes[:, : len(kept)]
+        self.links = self.links[: self.sizes[2].sum()]
+
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and byte ends of both tokenizers for a text that starts with a space; None if tokens don't give back the text."""
         whole = text.encode()
         found = self.a.encode(text, add_special_tokens=False)
-        a, spans = found.ids, np.array(found.offsets, np.int64).reshape(-1, 2)
-        pieces = self.b.encode(text[1:], return_type="proto").pieces
-        b = [p.id for p in pieces]
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
+        a = np.array(found.ids, np.int64)
+        pieces = self.b.encode(whole[1:], return_type="offset_mapping")
+        b = np.array(pieces["ids"], np.int64)
+        if b"".join(self.a_bytes[a].tolist()) != whole or b"".join(self.b_bytes[b].tolist()) != whole:
             return None
-        at = spans[:, 1]
+        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(a))
+        at = spans[1::2]
+        inside = np.append(spans[2::2] < at[:-1], False)
         if len(whole) != len(text):
             codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
             at = np.cumsum(np.concatenate([[0], 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)]))[at]
-        inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
-        a_ends = _refined(at, inside, np.fromiter(map(len, a_parts), np.int64, len(a)))
-        b_ends = np.fromiter((p.end for p in pieces), np.int64, len(b)) + 1  # the model puts the first space there itself
-        return a, a_ends, b, _refined(b_ends, self.b_byte[b], np.fromiter(map(len, b_parts), np.int64, len(b)))
+        b_ends = np.fromiter(chain.from_iterable(pieces["offsets"]), np.int64, 2 * len(b))[1::2] + 1  # the model puts the first space there itself
+        return a, _refined(at, inside, self.a_size[a]), b, _refined(b_ends, self.b_byte[b], self.b_size[b])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode ``words`` as one text and remember each one's share: counts of tokens, groups and links."""
+        """Encode ``words`` as one text and remember the groups and links of each."""
         found = self.tokens("".join(words))
         if found is None:
             if len(words) == 1:
-                self.seen[words[0]] = None
+                self.places[words[0]] = -1
             else:  # narrow it down to the words that can't be given back
                 self._learn(words[: len(words) // 2])
                 self._learn(words[len(words) // 2 :])
@@ -106,28 +124,28 @@ class Aligner:
         at = np.minimum(np.searchsorted(b_ends, a_ends), len(b_ends) - 1)
         last_a = np.flatnonzero(b_ends[at] == a_ends)
         last_b = at[last_a]
-        links = ((np.array(a, np.int64)[last_a] << 32) | np.array(b, np.int64)[last_b]).tolist()
-        a_names, b_names = list(map(str, a)), list(map(str, b))
-        a_cuts, b_cuts = [0, *(last_a + 1).tolist()], [0, *(last_b + 1).tolist()]
-        groups = [",".join(a_names[a_cuts[i] : a_cuts[i + 1]]) + "|" + ",".join(b_names[b_cuts[i] : b_cuts[i + 1]]) for i in range(len(links))]
-        stops = np.searchsorted(a_ends[last_a], np.cumsum([len(w.encode()) for w in words])) + 1
-        begin = 0
-        for word, stop in zip(words, stops.tolist()):
-            self.seen[word] = (a_cuts[stop] - a_cuts[begin], b_cuts[stop] - b_cuts[begin], ";".join(groups[begin:stop]), links[begin:stop])
-            begin = stop
-
-    def align(self, texts: list[str | None]) -> list[tuple[int, int, str, list[int]]]:
-        """Per text: tokens of each tokenizer, groups as in ``a,a|b;a|b,b``, and the links, A's id in the upper 32 bits."""
-        split = [WORD_START.split(" " + t) if t else [] for t in texts]
-        new = [w for w in set(chain.from_iterable(split)) if w not in self.seen]
-        self.room -= sum(map(len, new))
-        if self.room < 0:
-            new = list(set(chain.from_iterable(split)))
-            self.seen, self.room = {}, MEMORY_CHARS - sum(map(len, new))
+        # In the list of groups, the tokens of A in a group stand behind all tokens of the groups before, and before those of B.
+        a_cuts, b_cuts = np.append(0, last_a + 1), np.append(0, last_b + 1)
+        order = np.zeros(len(a) + len(b), np.int64)
+        a_codes, b_codes = 2 * a, 2 * (b + len(self.a_bytes))
+        a_codes[last_a] += 1
+        b_codes[last_b] += 1
+        order[np.arange(len(a)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = a_codes
+        order[np.arange(len(b)) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = b_codes
+        names = self.names[order].tolist()
+        ends = np.cumsum([len(w) if w.isascii() else len(w.encode()) for w in words])
+        cuts = np.append(0, np.searchsorted(a_ends[last_a], ends) + 1)
+        self.sizes = np.concatenate([self.sizes, [np.diff(a_cuts[cuts]), np.diff(b_cuts[cuts]), np.diff(cuts)]], axis=1)
+        self.links = np.concatenate([self.links, a[last_a] << 32 | b[last_b]])
+        borders = (a_cuts + b_cuts)[cuts].tolist()
+        self.places.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += ["".join(names[x:y]) for x, y in zip(borders[:-1], borders[1:])]
+
+    def _learn_all(self, words: list[str]) -> None:
         batch, held = [], 0
-        for word in new:
+        for word in words:
             if "▁" in word:  # the mark for a space; it would come back as one
-                self.seen[word] = None
+                self.places[word] = -1
             elif word[-1].isspace() or word[1].isspace():  # only a word between single spaces can stand beside others
                 self._learn([word])
             else:
@@ -138,14 +156,25 @@ class Aligner:
                     batch, held = [], 0
         if batch:
             self._learn(batch)
-        out = []
+
+    def align(self, texts: list[str | None]) -> list[tuple[int, int, str, np.ndarray]]:
+        """Per text: tokens of each tokenizer, groups as in ``a,a|b;a|b,b``, and the links, A's id in the upper 32 bits."""
+        split = [WORD_START.split(" " + t) if t else [] for t in texts]
+        words = set(chain.from_iterable(split))
+        new = [w for w in words if w not in self.places]
+        if sum(map(len, new)) > self.room:
+            self._forget()
+            new = [w for w in words if w not in self.places]
+        self.room -= sum(map(len, new))
+        self._learn_all(new)
+        starts, out = np.cumsum(self.sizes[2]) - self.sizes[2], []
         for words in split:
-            parts = [self.seen[w] for w in words]
-            if not parts or None in parts:
-                out.append((0, 0, "", []))
+            at = list(map(self.places.__getitem__, words))
+            if not at or min(at) < 0:
+                out.append((0, 0, "", self.links[:0]))
                 continue
-            a, b, groups, links = zip(*parts)
-            out.append((sum(a), sum(b), ";".join(groups), list(chain.from_iterable(links))))
+            a, b, _ = self.sizes[:, at].sum(1).tolist()
+            out.append((a, b, "".join(map(self.groups.__getitem__, at))[:-1], self.links[ranges(starts[at], starts[at] + self.sizes[2, at])]))
         return out
 
 
@@ -160,16 +189,18 @@ def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, key:
     """
     shipping.ship_package(docs.sparkSession)
     with open(byte_vocabulary, encoding="utf-8") as f, open(piece_model, "rb") as g:
-        sent = docs.sparkSession.sparkContext.broadcast((f.read(), g.read()))
+        sent = docs.sparkSession.sparkContext.broadcast({"files": (f.read(), g.read())})
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner = Aligner(*sent.value)
+        if "aligner" not in sent.value:  # one for all tasks of this Python process, so that words stay known
+            sent.value["aligner"] = Aligner(*sent.value["files"])
+        aligner = sent.value["aligner"]
         for batch in batches:
             for part in text_slices(batch):
                 a, b, groups, links = zip(*aligner.align(part.column("text").to_pylist()))
-                distinct = [np.unique(np.array(x, np.int64), return_counts=True) for x in links]
+                distinct = [np.unique(x, return_counts=True) for x in links]
                 pairs = pa.StructArray.from_arrays(
                     [pa.array(np.concatenate([p for p, _ in distinct])), pa.array(np.concatenate([n for _, n in distinct]).astype(np.int32))], ["pair", "times"])
                 yield pa.RecordBatch.from_arrays(
