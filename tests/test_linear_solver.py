@@ -1,6 +1,10 @@
 import numpy as np
+import pytest
+from pyspark.ml.linalg import Vectors
 
 from topicloom.operators import linear_solver as ls
+from topicloom.operators import models as md
+from topicloom.operators import tuning
 
 
 def _dense_objective(x, y, s, c, k):
@@ -31,7 +35,7 @@ def test_squared_hinge_matches_dense_solution(spark):
         nz = np.nonzero(x[i])[0]
         rows.append((int(y[i]), float(s[i]), [int(j) for j in nz], [float(x[i, j]) for j in nz]))
     df = spark.createDataFrame(rows, "label int, w double, idx array<int>, val array<double>").repartition(3)
-    got = ls.fit_squared_hinge_ovr(df, k, d, c, gtol=1e-10, ftol=0.0)
+    got = ls.fit_linear(df, k, d, c, gtol=1e-10, ftol=0.0)
 
     fun = _dense_objective(x, y, s, c, k)
     _, grad = fun(got.ravel())
@@ -40,6 +44,46 @@ def test_squared_hinge_matches_dense_solution(spark):
     assert np.abs(got.ravel() - want).max() < 1e-5
 
 
+def test_logistic_optimum_matches_dense_slope_and_mllib(spark):
+    rng = np.random.default_rng(3)
+    n, d, k, c = 80, 6, 3, 3.0
+    x = rng.random((n, d)) * (rng.random((n, d)) < 0.5)
+    x[4] = 0.0
+    y = rng.integers(0, k, n)
+    sparse = [(int(t), 1.0, np.nonzero(r)[0].tolist(), r[np.nonzero(r)].tolist()) for t, r in zip(y, x)]
+    got = ls.fit_linear(spark.createDataFrame(sparse, "label int, w double, idx array<int>, val array<double>"), k, d, c, "logistic", gtol=1e-8)
+    scores = x @ got[:, :-1].T + got[:, -1]
+    p = np.exp(scores) / np.exp(scores).sum(1, keepdims=True) - np.eye(k)[y]
+    assert np.abs(got[:, :-1] + c * p.T @ x).max() < 1e-4 and np.abs(p.sum(0)).max() < 1e-4
+    dense = spark.createDataFrame([(float(t), Vectors.dense(r)) for t, r in zip(y, x)], ["label", "features"])
+    model = md.fit_logreg(dense, c, n, tol=1e-12)
+    assert np.abs(model.coefficientMatrix.toArray() - got[:, :-1]).max() < 1e-3
+
+
+def test_cross_validation_equals_separate_full_fits(spark):
+    rng = np.random.default_rng(9)
+    n, d, grid = 200, 12, [0.01, 0.5, 5.0]
+    y = rng.integers(0, 3, n) * 2  # labels need not be consecutive
+    x = rng.random((n, d)) * (rng.random((n, d)) < 0.5)
+    x[np.arange(n), y] += 0.6
+    fold = np.arange(n) % 5
+    sparse = lambda part: [(int(t), 1.0, int(f), np.nonzero(r)[0].tolist(), r[np.nonzero(r)].tolist()) for t, r, f in zip(y[part], x[part], fold[part])]
+    schema = "label int, w double, fold int, idx array<int>, val array<double>"
+    rows = spark.createDataFrame(sparse(fold >= 0), schema)
+    for loss in ("logistic", "squared_hinge"):
+        got = {(r.fold, r.c): r.macro_f1 for r in tuning.cross_validate(rows, grid, loss, d).collect()}
+        assert len(got) == 15
+        for f, c in [(0, 0.01), (3, 0.5), (4, 5.0)]:
+            own = fold != f
+            cells = np.nonzero(x[own])
+            full = ls.SparseRows((x[own] > 0).sum(1), cells[1], x[own][cells], d)
+            w = tuning.fit_path(full, np.eye(3)[y[own] // 2], np.ones(own.sum()), [c], loss, gtol=1e-10)[0]  # no path, full tolerance
+            scores = x[fold == f] @ w[:-1] + w[-1]
+            assert got[f, c] == pytest.approx(tuning.macro_f1(y[fold == f], scores.argmax(1) * 2))
+    few = tuning.cross_validate(rows, grid, "logistic", d, balanced=(False, True), max_rows=120).collect()
+    assert len(few) == 30 and all(0 <= r.macro_f1 <= 1 for r in few)
+
+
 def test_sparse_rows_keep_documents_without_terms(spark):
     weights = spark.createDataFrame([(1, 0, 0.6), (1, 2, 0.8), (3, 1, 1.0)], "doc_id long, idx int, weight double")
     docs = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, label int")

@@ -1,8 +1,9 @@
-"""One-vs-rest linear SVM with squared hinge loss, fitted by distributed L-BFGS.
+"""Linear classifiers with squared hinge or logistic loss, fitted by distributed L-BFGS.
 
 MLlib's ``LinearSVC`` minimises the plain hinge loss. The squared hinge
 (liblinear's L2-loss SVM) is smooth and strongly convex, so a quasi-Newton
-method reaches its unique optimum. The work is split the same way MLlib splits
+method reaches its unique optimum. The multinomial logistic loss takes the same path in far fewer
+steps than MLlib's optimiser, because steps are scaled feature by feature. The work is split the same way MLlib splits
 its own optimisers:
 
 * the training rows live in a DataFrame of sparse rows (label, row weight,
@@ -14,17 +15,19 @@ its own optimisers:
 * only the coefficient matrix (classes x (vocabulary + 1) doubles) and the
   L-BFGS history live on the driver.
 
-Objective, per class c with y = +1 for c and -1 otherwise:
+Objective of the SVM, per class c with y = +1 for c and -1 otherwise:
 ``0.5 |w_c|^2 + 0.5 b_c^2 + C sum_i s_i max(0, 1 - y_i (w_c . x_i + b_c))^2``
-(the bias is penalised like the weight of a constant feature 1).
+(the bias is penalised like the weight of a constant feature 1). Of logistic regression:
+``0.5 |W|^2 + C sum_i s_i cross-entropy_i``, its intercepts not penalised.
 """
 
 from __future__ import annotations
 
-import math
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +41,8 @@ REDUCE_BUCKETS = 16
 
 
 def sparse_rows(weights: DataFrame, docs: DataFrame, label: str = "label",
-                row_weight: str | None = None) -> DataFrame:
-    """label int, w double, idx array<int>, val array<double> per document.
+                row_weight: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """label int, w double, idx array<int>, val array<double> per document, and the columns to ``keep``.
 
     ``weights`` is long-form TF-IDF (doc_id, idx, weight); ``docs`` holds the
     training doc_id and label (and ``row_weight`` if given). Documents without
@@ -49,54 +52,83 @@ def sparse_rows(weights: DataFrame, docs: DataFrame, label: str = "label",
         F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("i"),
                                              F.col("weight").cast("double").alias("v")))).alias("_t"))
     w = F.col(row_weight).cast("double") if row_weight else F.lit(1.0)
-    d = docs.select("doc_id", F.col(label).cast("int").alias("label"), w.alias("w"))
+    d = docs.select("doc_id", F.col(label).cast("int").alias("label"), w.alias("w"), *keep)
     j = d.join(per_doc, "doc_id", "left")
     empty_i = F.array().cast("array<int>")
     empty_v = F.array().cast("array<double>")
-    return j.select("label", "w",
+    return j.select("label", "w", *keep,
                     F.coalesce(F.transform("_t", lambda e: e["i"]), empty_i).alias("idx"),
                     F.coalesce(F.transform("_t", lambda e: e["v"]), empty_v).alias("val"))
 
 
-def _batch_terms(pdf: pd.DataFrame):
-    n = len(pdf)
-    lens = pdf["idx"].map(len).to_numpy()
-    rows = np.repeat(np.arange(n), lens)
-    if lens.sum() > 0:
-        cols = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idx"].to_numpy()])
-        vals = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["val"].to_numpy()])
-    else:
-        cols = np.zeros(0, dtype=np.int64)
-        vals = np.zeros(0, dtype=np.float64)
-    return n, rows, cols, vals
+class SparseRows:
+    """Rows of features with a constant one as the last; products with a matrix of one column per class.
 
+    ``sizes`` says how many of the flat ``cols`` and ``vals`` each row has.
+    """
+
+    def __init__(self, sizes: np.ndarray, cols: np.ndarray, vals: np.ndarray, n_features: int):
+        ends = np.cumsum(sizes)
+        self.cols = np.insert(cols.astype(np.int64), ends, n_features)
+        self.vals = np.insert(vals.astype(np.float64), ends, 1.0)
+        self.sizes = np.asarray(sizes) + 1
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.width = n_features + 1
+
+    @cached_property
+    def by_column(self) -> tuple[np.ndarray, ...]:
+        """The columns in use, where their cells start, and the cells' rows and values."""
+        order = np.argsort(self.cols, kind="stable")
+        used, starts = np.unique(self.cols[order], return_index=True)
+        return used, starts, np.repeat(np.arange(len(self.sizes)), self.sizes)[order], self.vals[order, None]
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.vals[:, None] * w[self.cols], self.starts)
+
+    def transposed_times(self, r: np.ndarray) -> np.ndarray:
+        used, starts, rows, vals = self.by_column
+        out = np.zeros((self.width, r.shape[1]))
+        out[used] = np.add.reduceat(vals * r[rows], starts)
+        return out
+
+
+def logistic_loss(scores: np.ndarray, own: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
+    """Weighted multinomial cross-entropy and its slope; ``own`` marks each row's class by a one."""
+    top = scores.max(1, keepdims=True)
+    p = np.exp(scores - top)
+    total = p.sum(1, keepdims=True)
+    loss = np.log(total[:, 0]) + top[:, 0] - (scores * own).sum(1)
+    return float(weight @ loss), weight[:, None] * (p / total - own)
 
-def _squared_hinge_partials(bc, n_classes: int, n_features: int, c: float):
-    """mapInPandas function: one (part, gradient + [loss]) row per task."""
+
+def squared_hinge_loss(scores: np.ndarray, own: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
+    """Weighted one-vs-rest squared hinge and its slope."""
+    sign = 2 * own - 1
+    short = np.maximum(0, 1 - sign * scores)
+    return float(weight @ (short * short).sum(1)), -2 * weight[:, None] * sign * short
+
+
+# Loss, whether the intercepts are penalised, and the most that a unit of feature weight can curve the loss.
+LOSSES = {"logistic": (logistic_loss, 0.0, 0.5), "squared_hinge": (squared_hinge_loss, 1.0, 2.0)}
+
+
+def _partials(bc, loss: str):
+    """mapInArrow function: one (part, slope + [loss]) row per task."""
 
     def run(batches):
-        wmat = bc.value
-        g = np.zeros((n_classes, n_features + 1))
-        loss = 0.0
-        for pdf in batches:
-            n, rows, cols, vals = _batch_terms(pdf)
-            if n == 0:
+        w = bc.value
+        slope, total = np.zeros(w.shape), 0.0
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            margins = np.empty((n, n_classes))
-            for k in range(n_classes):
-                margins[:, k] = np.bincount(rows, weights=vals * wmat[k, cols], minlength=n) + wmat[k, n_features]
-            y = np.where(pdf["label"].to_numpy()[:, None] == np.arange(n_classes)[None, :], 1.0, -1.0)
-            s = pdf["w"].to_numpy(dtype=np.float64)[:, None]
-            viol = np.maximum(0.0, 1.0 - y * margins)
-            loss += c * float(np.sum(s * viol * viol))
-            dm = -2.0 * c * s * y * viol
-            for k in range(n_classes):
-                g[k, :n_features] += np.bincount(cols, weights=vals * dm[rows, k], minlength=n_features)
-                g[k, n_features] += float(dm[:, k].sum())
+            idx = batch.column("idx")
+            rows = SparseRows(np.diff(idx.offsets.to_numpy()), idx.flatten().to_numpy(), batch.column("val").flatten().to_numpy(), len(w) - 1)
+            value, pull = LOSSES[loss][0](rows.times(w), np.eye(w.shape[1])[batch.column("label").to_numpy()], batch.column("w").to_numpy())
+            slope += rows.transposed_times(pull)
+            total += value
         ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
         # The loss rides as the last element, so one array sum reduces both.
-        yield pd.DataFrame({"part": [part], "g": [np.append(g.ravel(), loss)]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([ctx.partitionId() if ctx else 0], pa.int32()), "g": [np.append(slope.ravel(), total)]})
 
     return run
 
@@ -106,23 +138,18 @@ def _sum_arrays(s: pd.Series) -> list:
     return list(np.sum(np.stack([np.asarray(a, dtype=np.float64) for a in s.to_numpy()]), axis=0))
 
 
-def _loss_and_grad(spark: SparkSession, rows: DataFrame, wmat: np.ndarray, c: float):
-    k, d = wmat.shape
-    bc = spark.sparkContext.broadcast(wmat)
+def _loss_and_slope(rows: DataFrame, w: np.ndarray, loss: str) -> tuple[float, np.ndarray]:
+    bc = rows.sparkSession.sparkContext.broadcast(w)
     try:
-        partials = rows.mapInPandas(_squared_hinge_partials(bc, k, d - 1, c), "part int, g array<double>")
+        partials = rows.mapInArrow(_partials(bc, loss), "part int, g array<double>")
         if rows.rdd.getNumPartitions() > REDUCE_BUCKETS:
             partials = (partials.groupBy((F.col("part") % REDUCE_BUCKETS).alias("_b"))
                         .agg(_sum_arrays("g").alias("g")))
-        sums = partials.select("g").collect()
+        parts = partials.select("g").toArrow().column("g").combine_chunks()
     finally:
         bc.unpersist()
-    total = np.zeros(k * d + 1)
-    for r in sums:
-        total += np.asarray(r["g"], dtype=np.float64)
-    loss, grad = float(total[-1]), total[:-1]
-    w = wmat.ravel()
-    return loss + 0.5 * float(w @ w), grad + w
+    total = parts.flatten().to_numpy().reshape(-1, w.size + 1).sum(0)
+    return float(total[-1]), total[:-1].reshape(w.shape)
 
 
 def lbfgs(fun, x0: np.ndarray, max_iter: int = 500, history: int = 10, gtol: float = 1e-7,
@@ -178,49 +205,53 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 500, history: int = 10, gtol: flo
     return x, f
 
 
-def _feature_scale(rows: DataFrame, n_features: int, c: float) -> np.ndarray:
-    """1 + 2 C sum_i s_i x_ij^2 per feature (and for the bias), an upper bound
-    of the Hessian's diagonal; one aggregation over (idx, value) pairs."""
-    pairs = rows.select("w", F.posexplode(F.arrays_zip("idx", "val")).alias("_p", "_e"))
-    agg = (pairs.groupBy(F.col("_e.idx").alias("idx"))
-           .agg(F.sum(F.col("w") * F.col("_e.val") * F.col("_e.val")).alias("ss"))
-           .collect())
-    scale = np.ones(n_features + 1)
-    for r in agg:
-        scale[int(r["idx"])] += 2.0 * c * float(r["ss"])
-    scale[n_features] += 2.0 * c * float(rows.agg(F.sum("w")).first()[0] or 0.0)
-    return scale
-
-
-def fit_squared_hinge_ovr(rows: DataFrame, n_classes: int, n_features: int, c: float,
-                          max_iter: int = 1000, gtol: float = 1e-6, ftol: float = 1e-13) -> np.ndarray:
-    """Coefficient matrix (classes x (features + 1), bias last) of the
-    one-vs-rest squared-hinge SVM over ``rows`` from :func:`sparse_rows`.
-
-    L-BFGS runs on coefficients rescaled by the square root of an upper bound
-    of the Hessian's diagonal (a Jacobi preconditioner), which evens out the
-    curvature between frequent and rare terms. ``rows`` should be
-    materialised: every evaluation reads it once.
+def minimise(measure, squares: np.ndarray, start: np.ndarray, c: float, loss: str, max_iter: int = 2000,
+             gtol: float = 1e-6, ftol: float = 1e-13) -> np.ndarray:
+    """Coefficients ((features + 1) x classes) that minimise 0.5 |W|^2 plus ``c`` times the loss, from ``start`` on.
+
+    ``measure`` gives the loss and its slope for such a matrix. L-BFGS runs on coefficients rescaled by the square root of an
+    upper bound of the Hessian's diagonal, which follows from ``squares``, the weighted sum of squares of each feature. That
+    evens out the curvature between frequent and rare terms.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    shape = (n_classes, n_features + 1)
-    # Every evaluation scans the rows: keep them in executor memory (spilling
+    _, penalty, curve = LOSSES[loss]
+    kept = np.ones((len(start), 1))
+    kept[-1] = penalty
+    scale = 1 / np.sqrt(np.maximum(kept + c * curve * squares[:, None], 1e-12))
+
+    def fun(z):
+        w = z.reshape(start.shape) * scale
+        value, slope = measure(w)
+        return c * value + 0.5 * float((kept * w * w).sum()), ((c * slope + kept * w) * scale).ravel()
+
+    z, _ = lbfgs(fun, (start / scale).ravel(), max_iter=max_iter, gtol=gtol, ftol=ftol)
+    return z.reshape(start.shape) * scale
+
+
+def _sums_of_squares(rows: DataFrame, n_features: int) -> np.ndarray:
+    cells = rows.select("w", F.explode(F.arrays_zip("idx", "val")).alias("e"))
+    squares = np.zeros(n_features + 1)
+    for r in cells.groupBy("e.idx").agg(F.sum(F.col("w") * F.col("e.val") * F.col("e.val")).alias("ss")).collect():
+        squares[r.idx] = r.ss
+    squares[-1] = rows.agg(F.sum("w")).first()[0] or 0.0
+    return squares
+
+
+def fit_linear(rows: DataFrame, n_classes: int, n_features: int, c: float, loss: str = "squared_hinge",
+               max_iter: int = 2000, gtol: float = 1e-6, ftol: float = 1e-13) -> np.ndarray:
+    """Coefficient matrix (classes x (features + 1), bias last) over ``rows`` from :func:`sparse_rows`.
+
+    ``rows`` should be materialised: every step reads them once.
+    """
+    ship_package(rows.sparkSession)
+    # Every step scans the rows: keep them in executor memory (spilling
     # to disk) for the length of the fit.
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        root = np.sqrt(_feature_scale(cached, n_features, c))
-        inv = np.tile(1.0 / root, n_classes)
-
-        def fun(z):
-            w = z * inv
-            f, g = _loss_and_grad(spark, cached, w.reshape(shape), c)
-            return f, g * inv
-
-        z, _ = lbfgs(fun, np.zeros(math.prod(shape)), max_iter=max_iter, gtol=gtol, ftol=ftol)
+        w = minimise(lambda w: _loss_and_slope(cached, w, loss), _sums_of_squares(cached, n_features),
+                     np.zeros((n_features + 1, n_classes)), c, loss, max_iter, gtol, ftol)
     finally:
         cached.unpersist()
-    return (z * inv).reshape(shape)
+    return w.T
 
 
 def coefficient_rows(spark: SparkSession, wmat: np.ndarray, tiny: float = 1e-12) -> DataFrame:
@@ -232,170 +263,3 @@ def coefficient_rows(spark: SparkSession, wmat: np.ndarray, tiny: float = 1e-12)
            if abs(wmat[c, j]) >= tiny]
     out += [(int(c), None, float(wmat[c, d - 1])) for c in range(k)]
     return spark.createDataFrame(out, "label int, idx int, coef double")
-
-
-# ---- many problems in one pass -----------------------------------------------
-#
-# Cross-validation fits the same model family for every (setting, fold). The
-# objectives are independent, so their sum is minimised by minimising each, and
-# one L-BFGS run over the stacked coefficients solves all of them while every
-# pass over the training rows serves every problem. A problem is (C, held-out
-# fold or -1 for none, class weights per label); rows of the held-out fold get
-# weight 0 in its loss.
-
-def sparse_rows_with_folds(weights: DataFrame, docs: DataFrame) -> DataFrame:
-    """label, fold (int, -1 when absent), idx, val per document of ``docs``
-    (doc_id, label, fold); documents without known terms keep empty arrays."""
-    per_doc = weights.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("i"),
-                                             F.col("weight").cast("double").alias("v")))).alias("_t"))
-    d = docs.select("doc_id", F.col("label").cast("int").alias("label"),
-                    F.coalesce(F.col("fold").cast("int"), F.lit(-1)).alias("fold"))
-    j = d.join(per_doc, "doc_id", "left")
-    return j.select("label", "fold",
-                    F.coalesce(F.transform("_t", lambda e: e["i"]), F.array().cast("array<int>")).alias("idx"),
-                    F.coalesce(F.transform("_t", lambda e: e["v"]), F.array().cast("array<double>")).alias("val"))
-
-
-def _many_partials(bc, cs: np.ndarray, held: np.ndarray, cw: np.ndarray, n_classes: int, n_features: int):
-    def run(batches):
-        wall = bc.value
-        n_prob = len(cs)
-        g = np.zeros((n_prob, n_classes, n_features + 1))
-        loss = np.zeros(n_prob)
-        for pdf in batches:
-            n, rows, cols, vals = _batch_terms(pdf)
-            if n == 0:
-                continue
-            labels = pdf["label"].to_numpy().astype(np.int64)
-            folds = pdf["fold"].to_numpy().astype(np.int64)
-            y = np.where(labels[:, None] == np.arange(n_classes)[None, :], 1.0, -1.0)
-            for p in range(n_prob):
-                s = np.where(folds != held[p], cw[p][labels], 0.0)
-                if not s.any():
-                    continue
-                margins = np.empty((n, n_classes))
-                for k in range(n_classes):
-                    margins[:, k] = (np.bincount(rows, weights=vals * wall[p, k, cols], minlength=n)
-                                     + wall[p, k, n_features])
-                viol = np.maximum(0.0, 1.0 - y * margins)
-                loss[p] += cs[p] * float(np.sum(s[:, None] * viol * viol))
-                dm = -2.0 * cs[p] * s[:, None] * y * viol
-                for k in range(n_classes):
-                    g[p, k, :n_features] += np.bincount(cols, weights=vals * dm[rows, k], minlength=n_features)
-                    g[p, k, n_features] += float(dm[:, k].sum())
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
-        yield pd.DataFrame({"part": [part], "g": [np.append(g.ravel(), loss.sum())]})
-
-    return run
-
-
-def _many_predictions(bc, held: np.ndarray, n_classes: int, n_features: int):
-    """Confusion counts (problem, label, prediction, n) on each problem's
-    held-out fold; argmax with ties to the smaller label."""
-
-    def run(batches):
-        wall = bc.value
-        counts: dict[tuple[int, int, int], int] = {}
-        for pdf in batches:
-            n, rows, cols, vals = _batch_terms(pdf)
-            if n == 0:
-                continue
-            labels = pdf["label"].to_numpy().astype(np.int64)
-            folds = pdf["fold"].to_numpy().astype(np.int64)
-            for p in range(len(held)):
-                sel = folds == held[p]
-                if not sel.any():
-                    continue
-                margins = np.empty((n, n_classes))
-                for k in range(n_classes):
-                    margins[:, k] = (np.bincount(rows, weights=vals * wall[p, k, cols], minlength=n)
-                                     + wall[p, k, n_features])
-                pred = np.argmax(margins, axis=1)
-                for t, q in zip(labels[sel], pred[sel]):
-                    key = (p, int(t), int(q))
-                    counts[key] = counts.get(key, 0) + 1
-        keys = list(counts)
-        yield pd.DataFrame({"problem": [k[0] for k in keys], "label": [k[1] for k in keys],
-                            "prediction": [k[2] for k in keys], "n": [counts[k] for k in keys]},
-                           columns=["problem", "label", "prediction", "n"])
-
-    return run
-
-
-def _scale_many(rows: DataFrame, cs, held, cw, n_classes: int, n_features: int) -> np.ndarray:
-    """Jacobi scale 1 + 2 C sum_i s_i x_ij^2 per problem, class and feature."""
-    pairs = rows.select("label", "fold", F.posexplode(F.arrays_zip("idx", "val")).alias("_p", "_e"))
-    ss = (pairs.groupBy("fold", "label", F.col("_e.idx").alias("idx"))
-          .agg(F.sum(F.col("_e.val") * F.col("_e.val")).alias("ss")).collect())
-    nrows = rows.groupBy("fold", "label").count().collect()
-    scale = np.ones((len(cs), n_classes, n_features + 1))
-    for p in range(len(cs)):
-        tot = np.zeros(n_features + 1)
-        for r in ss:
-            if r["fold"] != held[p]:
-                tot[int(r["idx"])] += cw[p][int(r["label"])] * float(r["ss"])
-        for r in nrows:
-            if r["fold"] != held[p]:
-                tot[n_features] += cw[p][int(r["label"])] * float(r["count"])
-        scale[p] += 2.0 * cs[p] * tot[None, :]
-    return scale
-
-
-def fit_squared_hinge_many(rows: DataFrame, problems: list[tuple[float, int, np.ndarray]], n_classes: int,
-                           n_features: int, max_iter: int = 1000, gtol: float = 1e-6,
-                           ftol: float = 1e-13) -> np.ndarray:
-    """Coefficients (problems x classes x (features + 1)) of several
-    one-vs-rest squared-hinge SVMs over ``rows`` from
-    :func:`sparse_rows_with_folds`, solved together.
-
-    ``problems`` holds (C, held-out fold or -1, per-label row weights)."""
-    spark = rows.sparkSession
-    ship_package(spark)
-    cs = np.array([p[0] for p in problems], dtype=np.float64)
-    held = np.array([p[1] for p in problems], dtype=np.int64)
-    cw = np.array([p[2] for p in problems], dtype=np.float64)
-    shape = (len(problems), n_classes, n_features + 1)
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        inv = 1.0 / np.sqrt(_scale_many(cached, cs, held, cw, n_classes, n_features)).ravel()
-
-        def fun(z):
-            w = (z * inv).reshape(shape)
-            bc = spark.sparkContext.broadcast(w)
-            try:
-                partials = cached.mapInPandas(_many_partials(bc, cs, held, cw, n_classes, n_features),
-                                              "part int, g array<double>")
-                if cached.rdd.getNumPartitions() > REDUCE_BUCKETS:
-                    partials = (partials.groupBy((F.col("part") % REDUCE_BUCKETS).alias("_b"))
-                                .agg(_sum_arrays("g").alias("g")))
-                sums = partials.select("g").collect()
-            finally:
-                bc.unpersist()
-            total = np.zeros(math.prod(shape) + 1)
-            for r in sums:
-                total += np.asarray(r["g"], dtype=np.float64)
-            flat = w.ravel()
-            return float(total[-1]) + 0.5 * float(flat @ flat), (total[:-1] + flat) * inv
-
-        z, _ = lbfgs(fun, np.zeros(math.prod(shape)), max_iter=max_iter, gtol=gtol, ftol=ftol)
-    finally:
-        cached.unpersist()
-    return (z * inv).reshape(shape)
-
-
-def held_out_confusions(rows: DataFrame, wall: np.ndarray, held: list[int]) -> list[tuple[int, int, int, int]]:
-    """Confusion counts (problem, label, prediction, n) of each problem's
-    coefficients on its held-out fold; bounded by problems x classes^2."""
-    spark = rows.sparkSession
-    ship_package(spark)
-    n_prob, n_classes, d = wall.shape
-    bc = spark.sparkContext.broadcast(wall)
-    try:
-        part = rows.mapInPandas(_many_predictions(bc, np.array(held, dtype=np.int64), n_classes, d - 1),
-                                "problem int, label int, prediction int, n long")
-        out = part.groupBy("problem", "label", "prediction").agg(F.sum("n").cast("long").alias("n")).collect()
-    finally:
-        bc.unpersist()
-    return [(int(r[0]), int(r[1]), int(r[2]), int(r[3])) for r in out]

@@ -17,7 +17,11 @@ from topicloom.operators.bounded import broadcast_bounded
 MAX_CLASSES_BROADCAST = 100
 
 
-def centroid_model(weights: DataFrame, train: DataFrame, scale: float = 10.0) -> DataFrame:
+# Steepness of the centroid model: its coefficients are so many times the mean weights.
+CENTROID_SCALE = 10.0
+
+
+def centroid_model(weights: DataFrame, train: DataFrame, scale: float = CENTROID_SCALE) -> DataFrame:
     """label, idx, coef: ``scale`` x mean TF-IDF weight over each class's
     training documents (absent = 0). ``train`` has doc_id, label."""
     n_c = train.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))

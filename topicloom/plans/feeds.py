@@ -243,7 +243,7 @@ def _cards(spark, data_dir, entries, target, threshold) -> DataFrame:
 
 def result_cards(spark: SparkSession, data_dir: str, target: int = 0, threshold: float = 0.4) -> DataFrame:
     e = entries_with_text(fd.feed_entries(polls(spark, data_dir)))
-    return _cards(spark, data_dir, e, target, threshold).select(*se.CARD_COLUMNS, "display_date")
+    return se.one_card_each(_cards(spark, data_dir, e, target, threshold)).select(*se.CARD_COLUMNS, "display_date")
 
 
 def latest_served_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,11 @@ def vocab_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each model's unrounded metrics to results_<model>.json, then read
-    every file back by pattern."""
+    """Write each model's unrounded metrics to results_<model>.json and its
+    parameters to params_<model>.json, then read all metrics back by pattern."""
     out = storage.new_folder(spark, "metrics")
-    stores.save_metrics(storage.materialize(modelling.all_metrics(spark, data_dir), "all_metrics"), out)
+    params = {"centroid": {"scale": sc.CENTROID_SCALE, "max_features": modelling.MAX_FEATURES}}
+    stores.save_metrics(modelling.all_metrics(spark, data_dir), out, params)
     return stores.load_metrics(spark, out, METRICS_SCHEMA).select("model", *ev.METRICS)
 
 
@@ -95,13 +96,21 @@ def score_with_network(spark: SparkSession, path: str, docs: DataFrame, text: st
     return modelling.with_topic(p, spark.read.parquet(f"{path}/label_map"))
 
 
+def score_with_trees(spark: SparkSession, path: str, docs: DataFrame, text: str = "lemmatized_text") -> DataFrame:
+    """Like :func:`score_with_linear`, with the boosted trees saved at ``path``."""
+    scored = PipelineModel.load(f"{path}/network").transform(docs.select("doc_id", F.col(text).alias("lemmatized_text")))
+    return modelling.with_topic(scored.select("doc_id", vector_to_array("rawPrediction").alias("scores")), spark.read.parquet(f"{path}/label_map"))
+
+
+SCORERS = {"classical": score_with_linear, "neural": score_with_network, "trees": score_with_trees}
+
+
 def score_with_model(spark: SparkSession, root: str, name: str, docs: DataFrame,
                      text: str = "lemmatized_text") -> DataFrame:
-    """Score ``docs`` with the model of either family saved as ``name`` under ``root``:
+    """Score ``docs`` with the model of any family saved as ``name`` under ``root``:
     doc_id, prediction, topic, confidence. An unknown name raises ``KeyError``."""
     found = stores.find_model(spark, root, name)
-    score = score_with_network if found["family"] == "neural" else score_with_linear
-    return score(spark, found["path"], docs, text)
+    return SCORERS[found["family"]](spark, found["path"], docs, text)
 
 
 def save_centroid_model(spark: SparkSession, data_dir: str, root: str, name: str = "centroid") -> modelling.TfidfFeatures:

@@ -9,12 +9,8 @@ vocabulary) and metrics reach the driver.
 
 from __future__ import annotations
 
-import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,6 +22,7 @@ from topicloom.operators import features as ft
 from topicloom.operators import linear_solver as ls
 from topicloom.operators import models as md
 from topicloom.operators import scoring as sc
+from topicloom.operators import tuning
 from topicloom.plans import labelling, modelling
 from topicloom.sources import storage, stores
 from topicloom.sources.tables import read_table
@@ -39,12 +36,17 @@ def tfidf_vectors(spark: SparkSession, data_dir: str):
     """(features, vectorizer, data): data has doc_id, label (double), split,
     fold (training rows; NULL otherwise) and ``features``."""
     f = modelling.tfidf_features(spark, data_dir)
+    return f, *vectors_of(f)
+
+
+def vectors_of(f: modelling.TfidfFeatures):
+    """(vectorizer, data) as in :func:`tfidf_vectors` for features that are there."""
     vec = md.tfidf_vectorizer(f.vocab)
     docs = f.docs.withColumn("fold", F.when(F.col("split") == "train",
                                             ((F.col("_rank") - F.col("_q_test") - 1) % 5).cast("int")))
     data = vec.transform(docs).select("doc_id", F.col("label").cast("double").alias("label"), "split",
                                       "fold", "features")
-    return f, vec, storage.materialize(data)
+    return vec, storage.materialize(data)
 
 
 def _train(data: DataFrame) -> DataFrame:
@@ -88,16 +90,19 @@ def svm_rows(spark: SparkSession, data_dir: str, weighted: bool = False):
     """(rows, n_features, labels): materialised sparse training rows of the
     TF-IDF features, row weights balanced by class when ``weighted``."""
     f = modelling.tfidf_features(spark, data_dir)
-    train = f.train
+    rows = training_rows(f, weighted)
+    return rows, f.vocab.count(), sorted(r[0] for r in f.train.select("label").distinct().collect())
+
+
+def training_rows(f: modelling.TfidfFeatures, weighted: bool = False, k: int = 5) -> DataFrame:
+    """Stored sparse training rows with their fold."""
+    train = f.docs.where(F.col("split") == "train").select(
+        "doc_id", F.col("label").cast("int").alias("label"), ((F.col("_rank") - F.col("_q_test") - 1) % k).cast("int").alias("fold"))
     if weighted:
-        train = class_weight_column(train.withColumn("label", F.col("label").cast("int")))
-    sparse = ls.sparse_rows(f.weights.join(train.select("doc_id"), "doc_id", "left_semi"),
-                            train, row_weight="weight" if weighted else None)
-    parts = spark.sparkContext.defaultParallelism
-    rows = storage.materialize(sparse.repartition(parts), "svm_rows")
-    n_features = f.vocab.count()
-    labels = sorted(r[0] for r in train.select("label").distinct().collect())
-    return rows, n_features, labels
+        train = class_weight_column(train)
+    sparse = ls.sparse_rows(f.weights.join(train.select("doc_id"), "doc_id", "left_semi"), train,
+                            row_weight="weight" if weighted else None, keep=("fold",))
+    return storage.materialize(sparse.repartition(f.docs.sparkSession.sparkContext.defaultParallelism), "training_rows")
 
 
 def train_svm(spark: SparkSession, data_dir: str, c: float = 1.0, weighted: bool = False) -> DataFrame:
@@ -105,54 +110,56 @@ def train_svm(spark: SparkSession, data_dir: str, c: float = 1.0, weighted: bool
     has idx NULL) fitted on the training rows for ``c``, optionally with
     balanced class weights."""
     rows, n_features, labels = svm_rows(spark, data_dir, weighted)
-    wmat = ls.fit_squared_hinge_ovr(rows, max(labels) + 1, n_features, c)
+    wmat = ls.fit_linear(rows, max(labels) + 1, n_features, c)
     return ls.coefficient_rows(spark, wmat).where(F.col("label").isin(labels))
 
 
-# Training rows in one partition while many models are fitted at once.
-ROWS_PER_PARTITION = 20_000
-
-
-def logreg_cross_validation(train: DataFrame, grid: list[float], k: int = 5,
-                            tol: float = 1e-6) -> list[tuple[float, float]]:
-    """(C, mean k-fold macro-F1) of logistic regression for each C of the grid.
-
-    Fold fits stop when a step changes the loss by less than the share ``tol``."""
-    sizes = {r[0]: r[1] for r in train.groupBy("fold").count().collect()}
-    total = sum(sizes.values())
-    # Every optimiser step runs one task per partition, so partitions hold many rows.
-    train = train.repartition(max(1, total // ROWS_PER_PARTITION)).persist()
-
-    def fold_score(setting: tuple[float, int]) -> float:
-        c, fold = setting
-        model = md.fit_logreg(train.where(F.col("fold") != fold), c, total - sizes.get(fold, 0), tol=tol)
-        return _macro_f1(model.transform(train.where(F.col("fold") == fold)))
+@dataclass
+class TunedModel:
+    """A linear model refitted with the setting that won the cross-validation."""
+
+    scores: DataFrame  # c, balanced, mean_f1
+    params: dict
+    coefficients: DataFrame
+
+
+def tune(f: modelling.TfidfFeatures, rows: DataFrame, loss: str, grid: list[float], balanced: tuple[bool, ...] = (False,)) -> TunedModel:
+    """Choose C, and whether classes are balanced, by mean macro-F1 over the folds of ``rows``; then refit on all of them.
+
+    Ties go to the smaller C, then to unweighted rows.
+    """
+    spark, n_features = rows.sparkSession, f.vocab.count()
+    folds = tuning.cross_validate(rows, grid, loss, n_features, balanced)
+    scores = storage.materialize(folds.groupBy("c", "balanced").agg(F.avg("macro_f1").alias("mean_f1")), "tuning")
+    best = scores.orderBy(F.desc("mean_f1"), "c", "balanced").first()
+    if best.balanced:
+        rows = storage.materialize(class_weight_column(rows.drop("w")).withColumnRenamed("weight", "w"), "training_rows")
+    labels = sorted(r[0] for r in f.train.select("label").distinct().collect())
+    at = {label: i for i, label in enumerate(labels)}  # classes without rows have no coefficients
+    place = F.create_map(*[F.lit(x) for pair in at.items() for x in pair])
+    w = ls.fit_linear(rows.withColumn("label", place[F.col("label")]), len(labels), n_features, best.c, loss)
+    names = F.array(*[F.lit(label) for label in labels])
+    coefficients = ls.coefficient_rows(spark, w).withColumn("label", names[F.col("label")])
+    params = {"C": best.c} | ({"class_weight": "balanced" if best.balanced else None} if len(balanced) > 1 else {})
+    return TunedModel(scores, params, storage.materialize(coefficients, "coefficients"))
+
+
+def grid_search(spark: SparkSession, data_dir: str, grid: list[float] = md.C_GRID, out_dir: str | None = None) -> DataFrame:
+    """Mean 5-fold macro-F1 of logistic regression per C; refits the best C on
+    all training rows and saves the model and its parameters."""
+    out = out_dir or storage.new_folder(spark, "grid_search")
+    f = modelling.tfidf_features(spark, data_dir)
+    tuned = tune(f, training_rows(f), "logistic", grid)
+    save_tuned(spark, f, tuned, out, "lr")
+    return tuned.scores.select("c", "mean_f1", (F.col("c") == tuned.params["C"]).alias("best"))
 
-    # All fits are independent Spark jobs; the slowest, with the largest C, start first.
-    settings = [(c, fold) for c in sorted(grid, reverse=True) for fold in range(k)]
-    try:
-        train.count()
-        with ThreadPoolExecutor(max_workers=train.sparkSession.sparkContext.defaultParallelism) as pool:
-            scores = dict(zip(settings, pool.map(fold_score, settings)))
-    finally:
-        train.unpersist()
-    return [(float(c), sum(scores[c, fold] for fold in range(k)) / k) for c in grid]
 
+def save_tuned(spark: SparkSession, f: modelling.TfidfFeatures, tuned: TunedModel, out: str, name: str) -> None:
+    """Save the model under ``out``/models, and its parameters and test metrics as JSON under ``out``/metrics."""
+    from topicloom.plans import persistence
 
-def grid_search(spark: SparkSession, data_dir: str, grid: list[float] = md.C_GRID, k: int = 5,
-                out_dir: str | None = None) -> DataFrame:
-    """Mean k-fold macro-F1 of logistic regression per C; refits the best C on
-    all training rows and saves the best parameters as JSON."""
-    _, _, data = tfidf_vectors(spark, data_dir)
-    train = _train(data)
-    rows = logreg_cross_validation(train, grid, k)
-    train = train.coalesce(max(1, train.count() // ROWS_PER_PARTITION)).persist()
-    best_c = sorted(rows, key=lambda r: (-r[1], r[0]))[0][0]
-    out = out_dir or storage.new_folder(spark, "grid_search")
-    model = md.fit_logreg(train, best_c, train.count())
-    model.write().save(out + "/best_model")
-    spark.createDataFrame([(json.dumps({"C": best_c}),)], "value string").coalesce(1).write.text(out + "/params")
-    return spark.createDataFrame([(c, f, c == best_c) for c, f in rows], "c double, mean_f1 double, best boolean")
+    persistence.save_linear_model(spark, f, tuned.coefficients, out + "/models", name)
+    stores.save_metrics(_linear_test_metrics(f, tuned.coefficients, name), out + "/metrics", {name: tuned.params})
 
 
 def _evaluate(model, data: DataFrame, name: str) -> DataFrame:
@@ -161,82 +168,16 @@ def _evaluate(model, data: DataFrame, name: str) -> DataFrame:
                                           F.col("prediction").cast("int").alias("prediction")), name)
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-vs-rest boosted trees (50 rounds, rate 0.1, depth 5 for at most 32
-    leaves, 63 bins, 0.7 of the features per split) on TF-IDF, fitted on the
-    training rows; returns its test metrics."""
-    _, _, data = tfidf_vectors(spark, data_dir)
-    model = md.fit_boosted_trees(_train(data))
-    return _evaluate(model, data, "boosted_trees")
+# Depth 5 allows 32 leaves, the closest to a cap of 31; MLlib's trees have no such cap of their own.
+TREE_ROUNDS, TREE_DEPTH = 50, 5
 
 
-def macro_f1_from_counts(cells: list[tuple[int, int, int]]) -> float:
-    """Macro-F1 over the union of true and predicted labels from (label,
-    prediction, n) cells; 0/0 counts as 0. The cells are bounded by classes^2."""
-    labels = sorted({c[0] for c in cells} | {c[1] for c in cells})
-    if not labels:
-        return 0.0
-    f1s = []
-    for k in labels:
-        tp = sum(n for t, q, n in cells if t == k and q == k)
-        pred = sum(n for t, q, n in cells if q == k)
-        true = sum(n for t, q, n in cells if t == k)
-        p = tp / pred if pred else 0.0
-        r = tp / true if true else 0.0
-        f1s.append(2 * p * r / (p + r) if p + r else 0.0)
-    return sum(f1s) / len(f1s)
-
-
-def _balanced(counts: dict[int, int], n_classes: int) -> np.ndarray:
-    """Row weight per label: n / (classes present x n_label); 0 for absent labels."""
-    total = sum(counts.values())
-    present = [k for k, v in counts.items() if v > 0]
-    w = np.zeros(n_classes)
-    for k in present:
-        w[k] = total / (len(present) * counts[k])
-    return w
-
-
-def svm_cross_validation(spark: SparkSession, f, grid: list[float], k: int = 5):
-    """Squared-hinge SVM for every (C, class weighting) by k-fold macro-F1.
-
-    All settings x folds are solved together in one distributed L-BFGS run,
-    then each is scored on its held-out fold. Returns (rows of (c, weighted,
-    mean_f1), best (c, weighted), coefficient matrix refitted on all training
-    rows, number of features)."""
-    docs = f.docs.where(F.col("split") == "train").select(
-        "doc_id", "label", ((F.col("_rank") - F.col("_q_test") - 1) % k).cast("int").alias("fold"))
-    sparse = ls.sparse_rows_with_folds(f.weights.join(docs.select("doc_id"), "doc_id", "left_semi"), docs)
-    rows = storage.materialize(sparse.repartition(spark.sparkContext.defaultParallelism), "svm_cv_rows")
-    n_features = f.vocab.count()
-    per_fold = rows.groupBy("fold", "label").count().collect()
-    n_classes = max(int(r["label"]) for r in per_fold) + 1
-
-    def counts_without(fold: int) -> dict[int, int]:
-        out: dict[int, int] = {}
-        for r in per_fold:
-            if r["fold"] != fold:
-                out[int(r["label"])] = out.get(int(r["label"]), 0) + int(r["count"])
-        return out
-
-    ones = np.ones(n_classes)
-    settings = [(float(c), weighted) for c in grid for weighted in (False, True)]
-    problems, index = [], []
-    for c, weighted in settings:
-        for fold in range(k):
-            problems.append((c, fold, _balanced(counts_without(fold), n_classes) if weighted else ones))
-            index.append((c, weighted, fold))
-    wall = ls.fit_squared_hinge_many(rows, problems, n_classes, n_features)
-    cells = ls.held_out_confusions(rows, wall, [p[1] for p in problems])
-    scores: dict[tuple[float, bool], list[float]] = {}
-    for p, key in enumerate(index):
-        mine = [(t, q, n) for pp, t, q, n in cells if pp == p]
-        scores.setdefault(key[:2], []).append(macro_f1_from_counts(mine))
-    table = [(c, w, sum(v) / len(v)) for (c, w), v in scores.items()]
-    best = sorted(table, key=lambda r: (-r[2], r[0], r[1]))[0][:2]
-    cw = _balanced(counts_without(-1), n_classes) if best[1] else ones
-    final = ls.fit_squared_hinge_many(rows, [(best[0], -1, cw)], n_classes, n_features)[0]
-    return table, best, final, n_features
+def train_boosted_trees(spark: SparkSession, data_dir: str, rounds: int = TREE_ROUNDS, depth: int = TREE_DEPTH) -> DataFrame:
+    """One-vs-rest boosted trees (rate 0.1, 63 bins, 0.7 of the features per
+    split) on TF-IDF, fitted on the training rows; returns its test metrics."""
+    _, _, data = tfidf_vectors(spark, data_dir)
+    model = md.fit_boosted_trees(_train(data), rounds=rounds, depth=depth)
+    return _evaluate(model, data, "boosted_trees")
 
 
 def _linear_test_metrics(f, coef: DataFrame, name: str) -> DataFrame:
@@ -247,51 +188,25 @@ def _linear_test_metrics(f, coef: DataFrame, name: str) -> DataFrame:
     return ev.summary_metrics(test, name)
 
 
-def train_baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          grid: list[float] = md.C_GRID, k: int = 5) -> DataFrame:
+def train_baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: list[float] = md.C_GRID,
+                          tree_rounds: int = TREE_ROUNDS, tree_depth: int = TREE_DEPTH) -> DataFrame:
     """Whole training job: split, fit TF-IDF once on the training rows, tune
     logistic regression (C) and the squared-hinge SVM (C, class weighting) by
-    k-fold macro-F1, fit boosted trees, evaluate all three on the test rows and
-    save models, best parameters and metrics. Returns the test metrics read
-    back from the saved files."""
+    5-fold macro-F1, fit boosted trees, evaluate all three on the test rows and
+    save models, best parameters and metrics. Returns both, read back from the saved files."""
     out = out_dir or storage.new_folder(spark, "baseline_models")
-    f, vec, data = tfidf_vectors(spark, data_dir)
-    train = _train(data)
-    vec.write().save(out + "/vectorizer")
-
-    lr_table = logreg_cross_validation(train, grid, k)
-    best_c = sorted(lr_table, key=lambda r: (-r[1], r[0]))[0][0]
-    lr = md.fit_logreg(train, best_c, train.count())
-    lr.write().save(out + "/models/lr")
-    _save_params(spark, {"C": best_c}, f"{out}/params/params_lr.json")
-    metrics = [_evaluate(lr, data, "lr")]
-
-    svm_table, (svm_c, weighted), wmat, _ = svm_cross_validation(spark, f, grid, k)
-    coef = storage.materialize(ls.coefficient_rows(spark, wmat), "svm_coefficients")
-    stores.save_table_model(spark, out + "/models", "svm", {
-        "coefficients": coef, "vocabulary": f.vocab, "label_map": f.corpora.label_map.select("label", "topic"),
-        "train_labels": f.train.select("label").distinct()})
-    _save_params(spark, {"C": svm_c, "class_weight": "balanced" if weighted else None},
-                 f"{out}/params/params_svm.json")
-    metrics.append(_linear_test_metrics(f, coef, "svm"))
-
-    gbt = md.fit_boosted_trees(train)
-    gbt.write().save(out + "/models/lgbm")
-    _save_params(spark, {"n_estimators": 50, "learning_rate": 0.1, "max_depth": 5, "max_bins": 63,
-                         "feature_fraction": 0.7}, f"{out}/params/params_lgbm.json")
-    metrics.append(_evaluate(gbt, data, "lgbm"))
-
-    for m in metrics:
-        stores.save_metrics(m, out + "/metrics")
-    return stores.load_metrics(spark, out + "/metrics", persistence_metrics_schema()).select("model", *ev.METRICS)
-
-
-def persistence_metrics_schema() -> str:
-    return ", ".join(f"{m} double" for m in ev.METRICS)
-
-
-def _save_params(spark: SparkSession, params: dict, path: str) -> None:
-    spark.createDataFrame([(json.dumps(params),)], "value string").coalesce(1).write.text(path)
+    f = modelling.tfidf_features(spark, data_dir)
+    rows = training_rows(f)
+    save_tuned(spark, f, tune(f, rows, "logistic", grid), out, "lr")
+    save_tuned(spark, f, tune(f, rows, "squared_hinge", grid, (False, True)), out, "svm")
+
+    vectorizer, data = vectors_of(f)
+    trees = md.fit_boosted_trees(_train(data), rounds=tree_rounds, depth=tree_depth)
+    stores.save_table_model(spark, out + "/models", "trees", {"label_map": f.corpora.label_map.select("label", "topic")}, "trees",
+                            PipelineModel(stages=[vectorizer, trees]))
+    stores.save_metrics(_evaluate(trees, data, "trees"), out + "/metrics", {"trees": {"rounds": tree_rounds, "depth": tree_depth}})
+    metrics = stores.load_metrics(spark, out + "/metrics", ", ".join(f"{m} double" for m in ev.METRICS))
+    return metrics.select("model", *ev.METRICS).join(stores.load_params(spark, out + "/metrics"), "model")
 
 
 # ---- feed-forward network ----------------------------------------------------

@@ -41,13 +41,6 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     target = storage.new_folder(spark, "pyfiles") + "/topicloom.zip"
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    out = fs.create(path, False)
-    try:
-        out.write(bytearray(_package_zip()))
-    finally:
-        out.close()
+    storage.write_file(spark, target, _package_zip())
     sc.addPyFile(target)
     _SHIPPED.add(app)

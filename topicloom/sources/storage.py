@@ -35,6 +35,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return root.rstrip("/") + "/" + f"{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one new file through the Hadoop file system API, so that ``path`` may lie in any store Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
