@@ -156,13 +156,9 @@ def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 # ---- feed state ----------------------------------------------------------
 
-def _bodies(spark, data_dir) -> DataFrame:
-    b = fd.classify_bodies(polls(spark, data_dir))
-    return b.withColumn("checksum", F.md5("content"))
-
-
 def feed_snapshot_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.snapshot_state(_bodies(spark, data_dir))
+    """Which poll's entries each poll serves. Every body is decoded once, and only its status is kept."""
+    return se.snapshot_state(storage.materialize(fd.poll_status(polls(spark, data_dir)), "poll_status"))
 
 
 # ---- serving -------------------------------------------------------------
@@ -248,15 +244,12 @@ def result_cards(spark: SparkSession, data_dir: str, target: int = 0, threshold:
 
 def latest_served_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries each active feed serves at its latest poll, with feed_pos."""
+    # Whatever a feed's latest poll brought, it serves the last good one up to then.
     fl = feed_list(spark, data_dir).where(F.col("active")).select("feed_url", "feed_pos")
-    state = feed_snapshot_state(spark, data_dir)
-    p = polls(spark, data_dir).select("poll_id", "feed_url", "fetched_at")
-    latest = p.groupBy("feed_url").agg(F.max(F.struct("fetched_at", "poll_id"))["poll_id"].alias("poll_id"))
-    served = (latest.join(state.select("poll_id", "served_poll_id"), "poll_id")
-              .join(F.broadcast(fl), "feed_url").select("served_poll_id", "feed_pos"))
-    bodies = polls(spark, data_dir).join(served.select(F.col("served_poll_id").alias("poll_id")), "poll_id", "left_semi")
-    entries = fd.feed_entries(bodies)
-    return entries.join(served, entries["poll_id"] == served["served_poll_id"]).drop("served_poll_id")
+    good = fd.poll_status(polls(spark, data_dir)).where("good")
+    last = good.groupBy("feed_url").agg(F.max(F.struct("fetched_at", "poll_id"))["poll_id"].alias("poll_id"))
+    served = storage.materialize(last.join(fl, "feed_url").select("poll_id", "feed_pos"), "served_polls")
+    return fd.feed_entries(polls(spark, data_dir).join(served.select("poll_id"), "poll_id", "left_semi")).join(served, "poll_id")
 
 
 def topic_search(spark: SparkSession, data_dir: str, target: int = 0, days: int | None = None,

@@ -90,12 +90,9 @@ def article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed feed: its polls, how many failed, were unreadable or brought new
     bytes, its longest outage in polls, its last good poll and its stored articles."""
-    bodies = fd.classify_bodies(feeds.polls(spark, data_dir)).withColumn("checksum", F.md5("content"))
-    status = storage.materialize(
-        bodies.select("poll_id", "feed_url", "fetched_at", "ok", "body_status", "checksum"), "poll_status")
-    good = F.col("ok") & F.coalesce(F.col("body_status") == "ok", F.lit(False))
+    status = storage.materialize(fd.poll_status(feeds.polls(spark, data_dir)), "poll_status")
     served = se.snapshot_state(status).drop("feed_url").join(
-        status.select("poll_id", "feed_url", "fetched_at", "ok", good.alias("good")), "poll_id")
+        status.select("poll_id", "feed_url", "fetched_at", "ok", "good"), "poll_id")
     # Polls that are not good serve the last good one, so an outage is what shares it.
     stretches = served.groupBy("feed_url", "served_poll_id").agg(
         F.count(F.lit(1)).alias("polls"), F.count_if(~F.col("ok")).alias("failed"),

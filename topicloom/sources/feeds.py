@@ -93,7 +93,9 @@ def snapshot_scan(polls: DataFrame, feed_list: DataFrame) -> DataFrame:
 def classify_bodies(polls: DataFrame) -> DataFrame:
     """Adds ``body`` (decoded text), ``root`` and ``body_status``:
     'ok', 'empty', 'not_feed' or 'truncated' (NULL for failed polls)."""
-    p = polls.withColumn("body", F.when(F.col("content").isNotNull(), plain_markup(decode_body("content"))))
+    # The decoded text is bound to a name, so that it isn't decoded again wherever the markup is looked at.
+    body = F.transform(F.array(decode_body("content")), plain_markup)[0]
+    p = polls.withColumn("body", F.when(F.col("content").isNotNull(), body))
     root = F.lower(F.regexp_extract(F.coalesce("body", F.lit("")), _ROOT_PATTERN, 1))
     p = p.withColumn("root", root)
     closed = F.when(F.col("root") == "rss", F.col("body").rlike("(?i)</rss\\s*>")).otherwise(
@@ -106,6 +108,12 @@ def classify_bodies(polls: DataFrame) -> DataFrame:
     return p.withColumn("body_status", status)
 
 
+def poll_status(polls: DataFrame) -> DataFrame:
+    """poll_id, feed_url, fetched_at, ok, body_status, ``good`` (a complete feed document) and the body's checksum."""
+    good = F.col("ok") & F.coalesce(F.col("body_status") == "ok", F.lit(False))
+    return classify_bodies(polls).select("poll_id", "feed_url", "fetched_at", "ok", "body_status", good.alias("good"), F.md5("content").alias("checksum"))
+
+
 def _fragments(body: Column, tag: str) -> Column:
     return F.regexp_extract_all(body, F.lit(f"(?s)<{tag}(?:\\s[^>]*)?>.*?</{tag}\\s*>|<{tag}(?:\\s[^>]*)?/>"), 0)
 
