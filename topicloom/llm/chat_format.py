@@ -8,8 +8,11 @@ the text is read back, so no text can end a turn or start one.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 START, END = "<|im_start|>", "\n<|im_end|>\n"
 # Strings that have a meaning to chat models: turn marks, sentence marks and instruction brackets.
@@ -43,12 +46,30 @@ def field_paths(record: Column) -> Column:
     return F.regexp_replace(F.schema_of_variant(record), r": [A-Z][A-Z0-9_]*(\([0-9, ]*\))?(?=[,>])", "")
 
 
+def struct_paths(kind: DataType) -> str:
+    """Nested field names of a column's type, written as :func:`field_paths` does."""
+    if isinstance(kind, ArrayType):
+        return f"ARRAY<{struct_paths(kind.elementType)}>"
+    if not isinstance(kind, StructType):
+        return ""
+    inner = [(f.name, struct_paths(f.dataType)) for f in sorted(kind.fields, key=lambda f: f.name)]
+    return "OBJECT<" + ", ".join(f"{name}: {paths}" if paths else name for name, paths in inner) + ">"
+
+
 def canonical_turns(records: DataFrame, record: str, turns: str = "turns", layout: str = "layout") -> DataFrame:
     """Add ``turns``, an array of role and text, and ``layout``, the fingerprint of the record's field paths.
 
-    ``record`` is a column of JSON text. A record that can't be parsed has a NULL fingerprint; it and
-    records of an unknown layout stay, with NULL turns. NULL roles and texts become ''.
+    ``record`` is a column of JSON text or a struct. A JSON text that can't be parsed has a NULL fingerprint; it and
+    records of an unknown layout stay, with NULL turns. The parser takes strings of up to 20 million characters; in a
+    struct they may be longer. NULL roles and texts become ''.
     """
+    filled = lambda turns: F.transform(turns, lambda t: F.struct(F.coalesce(t.role, F.lit("")).alias("role"), F.coalesce(t.text, F.lit("")).alias("text")))
+    kind = records.schema[record].dataType
+    if isinstance(kind, StructType):  # all rows have one layout, and its fields can be named directly
+        paths = struct_paths(kind)
+        mapping = re.sub(r"variant_get\(r, '\$\.(\w+)', 'string'\)", rf"cast(`{record}`.\1 as string)", LAYOUTS.get(paths, "NULL"))
+        mapping = re.sub(r"variant_get\(r, '\$\.(\w+)', '[^']*'\)", rf"`{record}`.\1", mapping)
+        return records.withColumns({layout: F.xxhash64(F.lit(paths)), turns: filled(F.expr(f"cast({mapping} as {TURNS})"))})
     parsed = F.try_parse_json(F.col(record))
     mark = F.xxhash64(field_paths(parsed))
     chosen = None
@@ -56,8 +77,7 @@ def canonical_turns(records: DataFrame, record: str, turns: str = "turns", layou
         known = F.xxhash64(F.lit(paths))
         own = F.expr(f"transform(array(try_parse_json(`{record}`)), r -> cast({mapping} as {TURNS}))[0]")
         chosen = F.when(mark == known, own) if chosen is None else chosen.when(mark == known, own)
-    filled = F.transform(chosen, lambda t: F.struct(F.coalesce(t.role, F.lit("")).alias("role"), F.coalesce(t.text, F.lit("")).alias("text")))
-    return records.withColumns({layout: F.when(parsed.isNotNull(), mark), turns: filled})
+    return records.withColumns({layout: F.when(parsed.isNotNull(), mark), turns: filled(chosen)})
 
 
 def escape(text: Column) -> Column:
@@ -107,7 +127,7 @@ def trained_text(parts: Column, loss: Column) -> Column:
 
 
 def conversation_records(rows: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
-    """One JSON record per conversation from one row per turn, in turn order.
+    """One record per conversation, a struct of messages, from one row per turn, in turn order.
 
     Rows with the same turn number are ordered by role, then text; equal rows are all kept; a NULL number comes first.
     A conversation is one training text, so its turns are gathered in one row.
@@ -117,7 +137,7 @@ def conversation_records(rows: DataFrame, key: str = "conv_id", turn: str = "tur
                                                  filled(role).alias("role"), filled(text).alias("content"))))
     grouped = rows.groupBy(F.col(key)).agg(turns.alias("turns"))
     messages = F.transform("turns", lambda t: F.struct(t.role.alias("role"), t.content.alias("content")))
-    return grouped.select(key, F.to_json(F.struct(messages.alias("messages"))).alias("record"))
+    return grouped.select(key, F.struct(messages.alias("messages")).alias("record"))
 
 
 def formatted_conversations(rows: DataFrame, key: str = "conv_id") -> DataFrame:
