@@ -15,6 +15,7 @@ def data_root() -> str:
 def spark(tmp_path_factory):
     shared = tmp_path_factory.mktemp("shared")
     session = (SparkSession.builder.master("local[8]").appName("topicloom-tests")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")

@@ -168,6 +168,15 @@ def _evaluate(model, data: DataFrame, name: str) -> DataFrame:
                                           F.col("prediction").cast("int").alias("prediction")), name)
 
 
+# Rows that one task takes in each of the many short steps of a fit.
+ROWS_PER_PARTITION = 20_000
+
+
+def in_few_partitions(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions of about ``ROWS_PER_PARTITION``, so that small tables aren't dealt out over many tasks."""
+    return rows.coalesce(max(1, rows.count() // ROWS_PER_PARTITION))
+
+
 # Depth 5 allows 32 leaves, the closest to a cap of 31; MLlib's trees have no such cap of their own.
 TREE_ROUNDS, TREE_DEPTH = 50, 5
 
@@ -176,7 +185,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, rounds: int = TREE_R
     """One-vs-rest boosted trees (rate 0.1, 63 bins, 0.7 of the features per
     split) on TF-IDF, fitted on the training rows; returns its test metrics."""
     _, _, data = tfidf_vectors(spark, data_dir)
-    model = md.fit_boosted_trees(_train(data), rounds=rounds, depth=depth)
+    model = md.fit_boosted_trees(in_few_partitions(_train(data)), rounds=rounds, depth=depth)
     return _evaluate(model, data, "boosted_trees")
 
 
@@ -189,7 +198,7 @@ def _linear_test_metrics(f, coef: DataFrame, name: str) -> DataFrame:
 
 
 def train_baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: list[float] = md.C_GRID,
-                          tree_rounds: int = TREE_ROUNDS, tree_depth: int = TREE_DEPTH) -> DataFrame:
+                          tree_rounds: int = 20, tree_depth: int = TREE_DEPTH) -> DataFrame:
     """Whole training job: split, fit TF-IDF once on the training rows, tune
     logistic regression (C) and the squared-hinge SVM (C, class weighting) by
     5-fold macro-F1, fit boosted trees, evaluate all three on the test rows and
@@ -201,7 +210,7 @@ def train_baseline_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     save_tuned(spark, f, tune(f, rows, "squared_hinge", grid, (False, True)), out, "svm")
 
     vectorizer, data = vectors_of(f)
-    trees = md.fit_boosted_trees(_train(data), rounds=tree_rounds, depth=tree_depth)
+    trees = md.fit_boosted_trees(in_few_partitions(_train(data)), rounds=tree_rounds, depth=tree_depth)
     stores.save_table_model(spark, out + "/models", "trees", {"label_map": f.corpora.label_map.select("label", "topic")}, "trees",
                             PipelineModel(stages=[vectorizer, trees]))
     stores.save_metrics(_evaluate(trees, data, "trees"), out + "/metrics", {"trees": {"rounds": tree_rounds, "depth": tree_depth}})

@@ -71,9 +71,10 @@ def topic_count_stream(spark: SparkSession, landing_dir: str, out: str, checkpoi
 
 def burst_windows(hours: DataFrame, least: int = LEAST, times: float = TIMES) -> DataFrame:
     """Articles per topic in the day from every full hour on, beside the daily mean of the seven days before."""
-    summed = lambda length: hours.groupBy("topic", F.window("hour", length, "1 hour").alias("w")).agg(F.sum("n").alias("n"))
-    day = summed("24 hours").select("topic", F.col("w.start").alias("window_start"), "n")
-    before = summed("7 days").select("topic", F.col("w.end").alias("window_start"), (F.col("n") / 7).alias("usual"))
+    # An hour's articles lie in the windows that begin up to 23 hours before it, and in the week before those that begin later.
+    start = lambda first, last: F.explode(F.expr(f"sequence(hour + interval {first} hours, hour + interval {last} hours, interval 1 hour)")).alias("window_start")
+    day = hours.select("topic", "n", start(-23, 0)).groupBy("topic", "window_start").agg(F.sum("n").alias("n"))
+    before = hours.select("topic", "n", start(1, 7 * 24)).groupBy("topic", "window_start").agg((F.sum("n") / 7).alias("usual"))
     both = day.join(before, ["topic", "window_start"], "left").fillna(0.0, ["usual"])
     return both.select("window_start", "topic", "n", "usual", ((F.col("n") >= least) & (F.col("n") >= times * F.col("usual"))).alias("burst"))
 
