@@ -2,8 +2,9 @@
 
 Three patterns give the certain finds. Any other long string of mixed letters and digits is a
 candidate. The hashes of all values are counted over the whole corpus by distinct owners and
-repositories: a value that many owners have is a copied example, one that a single owner has looks live.
-Live-looking candidates are added to the finds.
+repositories: a value that several owners or many repositories have is a copied example, one that a single owner has in
+few places looks live. Copies of a whole text count once, so copying a document doesn't turn its secrets into
+examples. Live-looking candidates are added to the finds.
 """
 
 from __future__ import annotations
@@ -42,13 +43,13 @@ def _of_kind(spans: str | Column, kind: str, rank: int) -> Column:
 
 
 def scan_secrets(docs: DataFrame, owner: Column, repository: Column, key: str = "doc_id", text: str = "text",
-                 max_owners: int = 1) -> DataFrame:
+                 max_owners: int = 1, max_repositories: int = 3) -> DataFrame:
     """Secrets of every whole text.
 
     Returns ``key``; ``n_assign``, ``n_access`` and ``n_hex``, the finds by pattern; ``base_sha256``, the digest of
     their list; ``spans``, all finds as kind:start:end by start, with live-looking candidates as kind ``other``; and
-    ``n_live`` and ``n_copied``, how many distinct values of the text at most ``max_owners`` owners have, or more. Places are in code
-    points, the end exclusive. A NULL text counts as empty; NULL owners are one owner; equal rows come back as often as they came in.
+    ``n_live`` and ``n_copied``, how many distinct values of the text look live or copied. Live ones have at most ``max_owners`` owners
+    and ``max_repositories`` repositories among different texts. Places are in code points, the end exclusive. A NULL text counts as empty; NULL owners are one owner; equal rows come back as often as they came in.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = docs.select(F.col(key).alias("key"), owner.cast("string").alias("owner"), repository.cast("string").alias("repository"),
@@ -62,9 +63,11 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column, key: str =
     more = _of_kind(free, "other", len(PATTERNS))
     values = found.select("key", "mark", "owner", "repository", F.explode(F.concat("base", more)).alias("span")).select(
         "key", "mark", "owner", "repository", "span", F.col("span.value").alias("value"))
-    owners = values.groupBy("value", "owner").agg(F.lit(1).alias("n")).groupBy("value").agg(F.count("*").alias("owners"))
-    repositories = values.groupBy("value", "repository").agg(F.lit(1).alias("n")).groupBy("value").agg(F.count("*").alias("repositories"))
-    known = owners.join(repositories, "value").withColumn("live", F.col("owners") <= max_owners)
+    first = F.min(F.struct("owner", "repository")).alias("first")
+    texts = values.groupBy("value", "mark").agg(first).select("value", "first.owner", "first.repository")
+    owners = texts.groupBy("value", "owner").agg(F.lit(1).alias("n")).groupBy("value").agg(F.count("*").alias("owners"))
+    repositories = texts.groupBy("value", "repository").agg(F.lit(1).alias("n")).groupBy("value").agg(F.count("*").alias("repositories"))
+    known = owners.join(repositories, "value").withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
     judged = values.select("key", "mark", "value", "span").distinct().join(known, "value").groupBy("key", "mark").agg(
         F.collect_list(F.when(F.col("live") & (F.col("span.kind") == "other"), F.col("span"))).alias("added"),
         F.size(F.collect_set(F.when(F.col("live"), F.col("value")))).alias("n_live"),
