@@ -1,9 +1,10 @@
 """Toxicity of documents by a weighted finite-state grammar over clauses.
 
-Words are mapped to the symbols insult, threat, target, negation, report and other. Small
-weighted transducers each know one construction: being denied, being reported from someone
+Words are mapped to symbols such as insult, verb of harm, target, negation and report. A first transducer
+finds threats: a verb of harm together with the person it is aimed at, as in "kill you", but not in "kill time".
+Small weighted transducers then each know one construction: being denied, being reported from someone
 else, being aimed at somebody. Composed, they form one machine that reads a clause and gives each
-insult or threat in it a factor. Which words are insults and what they weigh is learned from
+insult or threat in it a factor. Which words are insults, and what they and threats weigh, is learned from
 labelled documents. A document's log-odds are those of the corpus plus the weights of its
 matched clauses.
 """
@@ -27,8 +28,14 @@ from topicloom.sources import shipping, storage
 NEGATION = "not no never isn't aren't don't nicht kein keine nie pas jamais aucun nunca ni".split()
 TARGET = "you your you're he she they him her them du dein ihr euch tu vous ton votre usted ustedes ellos".split()
 REPORT = "said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
-THREAT = "kill hurt destroy beat shoot töten schlagen tuer frapper matar golpear".split()
+HARM = "kill hurt destroy beat shoot stab strangle töten schlagen umbringen tuer frapper étrangler matar golpear".split()
+# Persons as objects: behind the verb in English, up to three words before it in the other languages.
+OBJECT_BEHIND = "you him her them".split()
+OBJECT_BEFORE = "dich euch ihn te vous os".split()
+OBJECT_REACH = 3
 SYMBOLS = ("insult", "threat", "target", "negation", "report", "other")
+# Weight of a threat before any labelled text holds one, and how many such texts it counts as much as.
+THREAT_WEIGHT, THREAT_TEXTS = 1.0, 5
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 SPLIT = r"[^\p{L}]+"
@@ -71,6 +78,32 @@ def _within(trigger: str, reach: int, factor: float) -> Transducer:
     return Transducer(moves, {s: max(0, s - 1) for s in range(reach + 1)})
 
 
+def _threats() -> Transducer:
+    """Reads words as harm, behind, before or other; the factor 2 marks the word that completes a threat.
+
+    The state is the number of words that an object before the verb still reaches, or ``open`` right behind a verb.
+    """
+    counts = range(OBJECT_REACH + 1)
+    moves = {(s, "before"): (OBJECT_REACH, 1.0) for s in (*counts, "open")}
+    moves |= {(s, "harm"): (0, 2.0) if s in counts[1:] else ("open", 1.0) for s in (*counts, "open")}
+    moves["open", "behind"] = (0, 2.0)
+    return Transducer(moves, {s: max(0, s - 1) for s in counts} | {"open": 0})
+
+
+THREATS = _threats()
+ROLES = {w: role for role, own in (("harm", HARM), ("behind", OBJECT_BEHIND), ("before", OBJECT_BEFORE)) for w in own}
+
+
+def threat_places(words: list[str]) -> list[int]:
+    """Places in a clause of the words that complete a threat."""
+    state, places = THREATS.start, []
+    for i, word in enumerate(words):
+        state, factor = THREATS.step(state, ROLES.get(word, "other"))
+        if factor > 1:
+            places.append(i)
+    return places
+
+
 GRAMMAR = _within("negation", 2, 0.6).compose(_within("report", 6, 0.8)).compose(_within("target", 4, 1.25))
 
 
@@ -123,36 +156,70 @@ def learn_lexicon(own: DataFrame, min_contexts: int = 3, min_weight: float = 2.0
     return {w: x for w, x in found.items() if not covered(w)}
 
 
+def holds_threat(text: str) -> bool:
+    """Whether a clause of a text holds a threat."""
+    text = text.lower()
+    return any(verb in text for verb in HARM) and any(threat_places(WORD.findall(clause)) for clause in CLAUSE_END.split(text))
+
+
+def learn_threat_weight(own: DataFrame) -> float:
+    """Weight of a threat from labelled texts (text, toxic): its log-odds ratio over distinct texts, drawn towards
+    ``THREAT_WEIGHT`` while few texts hold one; never below zero, and zero without labels of both kinds."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                found = [int(holds_threat(t or "")) for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(found, pa.int32())], ["toxic", "found"])
+
+    texts = own.groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).select("toxic", "text")
+    counts = {r.toxic: r for r in texts.mapInArrow(find, "toxic int, found int").groupBy("toxic").agg(
+        F.sum("found").alias("found"), F.count("*").alias("n")).collect()}
+    if len(counts) < 2:
+        return 0.0
+    bad, good = counts[1], counts[0]
+    ratio = math.log((bad.found + 0.5) / (bad.n + 1)) - math.log((good.found + 0.5) / (good.n + 1))
+    seen = bad.found + good.found
+    return max(0.0, (seen * ratio + THREAT_TEXTS * THREAT_WEIGHT) / (seen + THREAT_TEXTS))
+
+
 class Scorer:
-    """Scores whole texts with a lexicon and the grammar."""
+    """Scores whole texts with a lexicon, the weight of a threat and the grammar."""
 
-    def __init__(self, lexicon: dict[str, float], prior: float):
-        self.prior, self.lexicon = prior, lexicon
+    def __init__(self, lexicon: dict[str, float], prior: float, threat: float = 0.0):
+        self.prior, self.lexicon, self.threat = prior, lexicon, threat
         self.fixed = {w: (s, 0.0) for s, own in (("negation", NEGATION), ("target", TARGET), ("report", REPORT)) for w in own}
         self.starts = ahocorasick.Automaton()
-        for word in lexicon:
-            self.starts.add_word(word.rstrip("*"), len(word.rstrip("*")))
+        for word in {w.rstrip("*") for w in lexicon} | set(HARM if threat else ()):
+            self.starts.add_word(word, len(word))
         self.starts.make_automaton()
 
     def symbol(self, word: str) -> tuple[str, float]:
         weight = self.lexicon.get(word) or next(
             (self.lexicon[word[:n] + "*"] for n in STEMS if len(word) >= n and word[:n] + "*" in self.lexicon), 0.0)
-        return ("threat" if word in THREAT else "insult", weight) if weight else self.fixed.get(word, ("other", 0.0))
+        return ("insult", weight) if weight else self.fixed.get(word, ("other", 0.0))
+
+    def symbols(self, words: list[str]) -> list[tuple[str, float]]:
+        """Symbols and weights of a clause; the word that completes a threat stands for it."""
+        found = [self.symbol(w) for w in words]
+        for i in threat_places(words) if self.threat else ():
+            found[i] = ("threat", found[i][1] + self.threat)
+        return found
 
     def score(self, text: str) -> tuple[float, int]:
         """Probability of being toxic, and the number of matched clauses."""
         text = text.lower()
         total, clauses, done = 0.0, 0, 0
-        for end, size in self.starts.iter(text) if self.lexicon else ():
+        for end, size in self.starts.iter(text) if len(self.starts) else ():
             at = end + 1 - size
             if at < done or (at and text[at - 1].isalpha()):
                 continue
-            if self.symbol(WORD.match(text, at)[0])[1] == 0:
+            word = WORD.match(text, at)[0]
+            if self.symbol(word)[1] == 0 and not (self.threat and word in HARM):
                 continue
             begin = max(done, max(text.rfind(c, done, at) for c in ".!?;:\n") + 1)
             stop = CLAUSE_END.search(text, at)
             done = stop.start() if stop else len(text)
-            weight = clause_weight([self.symbol(w) for w in WORD.findall(text, begin, done)])
+            weight = clause_weight(self.symbols(WORD.findall(text, begin, done)))
             total += weight
             clauses += weight > 0
         return 1 / (1 + math.exp(-max(-700.0, min(700.0, self.prior + total)))), clauses
@@ -175,7 +242,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column, key: s
     prior = math.log(((bad or 0) + 0.5) / (total - (bad or 0) + 0.5))
     # The sample has a fixed size, so it is sent to the texts and not the other way round.
     own = storage.materialize(rows.join(F.broadcast(sample_labelled(known)), "key").select("text", "toxic"), "labelled")
-    sent = docs.sparkSession.sparkContext.broadcast((learn_lexicon(own), min(prior, -1.0)))
+    sent = docs.sparkSession.sparkContext.broadcast((learn_lexicon(own), min(prior, -1.0), learn_threat_weight(own)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(*sent.value)
