@@ -16,6 +16,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from topicloom.llm.batches import text_slices
 from topicloom.sources import shipping
@@ -56,10 +57,19 @@ def best_distance(item: str, text: str, limit: int) -> int | None:
     return best if best <= limit else None
 
 
+def _at_word_border(text: str, at: int, reach: int) -> bool:
+    """Whether a word begins or ends at most ``reach`` characters from a place; scripts without spaces have borders everywhere."""
+    for i in range(max(0, at - reach), min(len(text), at + reach) + 1):
+        if i in (0, len(text)) or not (text[i - 1].isalnum() and text[i].isalnum()) or max(text[i - 1], text[i]) >= "\u2e80":
+            return True
+    return False
+
+
 class Matcher:
-    """Finds the items of one block in texts."""
+    """Finds the items of one block in texts, with ``whole_words`` only where words begin and end."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float):
+    def __init__(self, items: list[tuple[int, str]], max_edits: float, whole_words: bool = False):
+        self.whole_words = whole_words
         self.items = [(i, t, int(len(t) * max_edits)) for i, t in items]
         self.pieces = ahocorasick.Automaton()
         self.seen: dict[tuple[int, str], int | None] = {}
@@ -88,6 +98,11 @@ class Matcher:
             size *= 2
         return True
 
+    def _stands_alone(self, n: int, text: str, at: int) -> bool:
+        """Whether an item that begins near ``at`` begins and ends within its number of edits of a word border."""
+        item, edits = self.items[n][1:]
+        return _at_word_border(text, at, edits) and _at_word_border(text, at + len(item), edits)
+
     def _distance(self, n: int, stretch: str) -> int | None:
         if (n, stretch) not in self.seen:
             if len(self.seen) >= KEPT_STRETCHES:
@@ -101,7 +116,8 @@ class Matcher:
         for end, own in self.pieces.iter(text):
             for n, k in own:
                 at = end + 1 - self._cut(n, k + 1)
-                if at not in starts.get(n, ()) and self._neighbours_match(n, k, text, at):
+                if at not in starts.get(n, ()) and self._neighbours_match(n, k, text, at) and (
+                        not self.whole_words or self._stands_alone(n, text, at)):
                     starts.setdefault(n, set()).add(at)
         best: dict[int, int] = {}
         for n, found in starts.items():
@@ -116,40 +132,42 @@ class Matcher:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.1, key: str = "doc_id",
-                      text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+                      text: str = "text", item_key: str = "item_id", item_text: str = "text", min_chars: int = 1) -> DataFrame:
     """One row for each document and benchmark item that occurs in it.
 
     Returns ``key``, ``item_key``, ``edits`` (the smallest number of edited characters) and ``item_chars``.
     Texts and items are compared in lower case with single spaces; an item matches if at most the share
-    ``max_edits`` of its characters is edited. Items and texts without words match nothing. Equal rows and
+    ``max_edits`` of its characters is edited and it begins and ends, within that number of characters, where words do: "yes" is not
+    in "eyes". Items of fewer than ``min_chars`` characters are left out, as short answers occur in any text. The corpus
+    is read once for every 4 million characters of items. Keys keep their types. Items and texts without words match nothing. Equal rows and
     items come back as often as they came in, NULL keys stay NULL, other columns are ignored.
     """
     spark = docs.sparkSession
     shipping.ship_package(spark)
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    items = benchmark.select(F.col(item_key).cast("long").alias("item"), F.col(item_text).cast("string").alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).cast("string").alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    key_type, item_type = rows.schema["key"].dataType.simpleString(), to_arrow_type(items.schema["item"].dataType)
     blocks = -(-chars // BLOCK_CHARS) or 1
     found = None
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast([(r.item, t) for r in own if (t := normalised(r.text))])
+        sent = spark.sparkContext.broadcast([(r.item, t) for r in own if len(t := normalised(r.text)) >= max(1, min_chars)])
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             if not sent.value:
                 return
-            matcher = Matcher(sent.value, max_edits)
+            matcher = Matcher(sent.value, max_edits, whole_words=True)
             for batch in batches:
                 for part in text_slices(batch):
-                    out = [(k, *matcher.items[n][:2], d)
-                           for k, t in zip(part.column("key").to_pylist(), part.column("text").to_pylist())
+                    out = [(row, *matcher.items[n][:2], d) for row, t in enumerate(part.column("text").to_pylist())
                            for n, d in matcher.find(normalised(t)).items()]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.int64()),
+                        [part.column("key").take(pa.array([x[0] for x in out], pa.int64())), pa.array([x[1] for x in out], item_type),
                          pa.array([x[3] for x in out], pa.int32()), pa.array([len(x[2]) for x in out], pa.int32())],
                         ["key", "item", "edits", "item_chars"])
 
-        part = rows.mapInArrow(search, "key long, item long, edits int, item_chars int")
+        part = rows.mapInArrow(search, f"key {key_type}, item {items.schema['item'].dataType.simpleString()}, edits int, item_chars int")
         found = part if found is None else found.union(part)
     return found.select(F.col("key").alias(key), F.col("item").alias(item_key), "edits", "item_chars")
 
