@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same type, format, gender and script.
 
 Every distinct entity of the corpus gets one surrogate, derived from a secret and the
-entity itself, so all mentions of it stay linked, however they are written. Surrogates that two
+entity itself, so all mentions of it stay linked, however they are written. Names are found behind a title; where a
+document has such a name, it is also replaced wherever it stands alone. Surrogates that two
 entities would share, or that are themselves an entity of the corpus, are drawn again
 until all differ. Short addresses and names would run out of surrogates of their length, so
 these grow by a letter with each further draw.
@@ -18,16 +19,25 @@ from topicloom.sources import storage
 
 # Titles that announce a name, by the gender they tell.
 TITLES = {"f": "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|г-жа|госпожа", "m": "Mr|Herr|Señor|Monsieur|г-н|господин", "n": "Dr|Prof"}
-NAMED = rf"(?<![\p{{L}}])(?:{'|'.join(TITLES.values())})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+NAME = r"(?:[DLO]['’])?\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)*+"
+NAMED = rf"(?<![\p{{L}}])(?:{'|'.join(TITLES.values())})\.? {NAME}(?: {NAME})?"
 KINDS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "number": r"(?<![\w])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)"  # phone
+              r"|(?<!\w)\+\d{1,3}(?:[ ./-]?(?:\(\d{1,4}\)|\d{1,4})){2,5}\d{0,6}(?!\w)"  # phone with country code
+              r"|(?<![\w.])0[1-9](?:[ .-]?\d\d){4}(?![\w])"  # French phone
+              r"|(?<![\w.])[6-9]\d\d(?: \d{3}){2}(?! ?\w)|(?<![\w.])[6-9]\d\d(?: \d\d){3}(?! ?\d)"  # Spanish phone
+              r"|(?<![\w.])(?:\(0\d{2,4}\)|0\d{2,4}) ?[ /-] ?\d{3,8}(?:[ -]\d{2,5}){0,2}(?!\w)"  # German phone
               r"|(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"  # payment card
               r"|(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",  # social security
     "person": NAMED,
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+# Also every capitalised word that isn't the start of an address: it may be a name that the document has behind a title.
+ANY_OR_NAME = rf"{ANY}|(?<!\p{{L}}){NAME}(?!\S{{0,64}}@)"
+# Country code, or the zero that stands for it within the country; social security numbers have neither.
+PREFIX = r"^\+(?:[17]|\d\d)[ ./-]*(?:\(0\))?|^\(?0(?!\d\d-\d\d-\d{4}$)"
 # Letters of invented names by script: consonants and vowels take turns.
 SCRIPTS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
 MAX_DRAWS = 50
@@ -47,15 +57,16 @@ def _pick(alphabet: str, draw: Column) -> Column:
 
 
 def _parts(value: Column, kind: Column) -> Column:
-    """What identifies an entity: the address, the digits without country code, or gender and word for each word of a name."""
-    digits = F.regexp_replace(value, r"\D", "")
-    gender = F.when(value.rlike(f"^(?:{TITLES['f']})\\b"), "f").when(value.rlike(f"^(?:{TITLES['m']})\\b"), "m").otherwise("n")
+    """What identifies an entity: the address, the digits without country code, or each word of a name, with the gender that the title gives a first name."""
+    gender = F.when(value.rlike(f"^(?:{TITLES['f']})\\b"), "f").when(value.rlike(f"^(?:{TITLES['m']})\\b"), "m")
     words = F.split(F.lower(F.regexp_replace(value, r"^\S+ ", "")), " ")
-    given = F.transform(words, lambda w, i: F.concat(F.when(i < F.size(words) - 1, gender).otherwise("s"), F.lit(":"), w))
-    return F.when(kind == "person", given).when(kind == "number", F.array(F.when(F.length(digits).between(11, 13), F.right(digits, F.lit(10))).otherwise(digits))).otherwise(F.array(F.lower(value)))
+    part = lambda text, of=F.lit(None).cast("string"): F.struct(text.alias("part"), of.alias("gender"))
+    named = F.transform(words, lambda w, i: part(w, F.when(i < F.size(words) - 1, gender)))
+    digits = F.regexp_replace(F.regexp_replace(value, PREFIX, ""), r"\D", "")
+    return F.when(kind == "person", named).otherwise(F.array(part(F.when(kind == "number", digits).otherwise(F.lower(value)))))
 
 
-def _draw(secret: str, kind: Column, part: Column, attempt: int) -> Column:
+def _draw(secret: str, kind: Column, part: Column, gender: Column, attempt: int) -> Column:
     """Surrogate of one part: as long as the part in the first draws, with digits for digits and letters of its script for letters."""
     more = F.lit("a" * max(0, attempt + 1 - DRAWS_OF_LENGTH))
     digest = F.sha2(F.concat_ws("|", F.lit(secret), kind, part, F.lit(attempt)), 256)
@@ -70,21 +81,21 @@ def _draw(secret: str, kind: Column, part: Column, attempt: int) -> Column:
     stem = F.substring(number, F.lit(1), F.length(part) - 1)
     number = F.when(keep == 1, F.array_max(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.when(
         F.call_function("luhn_check", F.concat(stem, d.cast("string"))), F.concat(stem, d.cast("string")))))).otherwise(number)
-    word = F.concat(F.substring(part, 3, 1 << 20), more)
+    word = F.concat(part, more)
 
     def name(consonants: str, vowels: str) -> Column:
         body = spell(word, lambda c, i: F.when(i % 2 == 0, _pick(consonants, draw(i))).otherwise(_pick(vowels, draw(i))))
-        return F.when(part.startswith("f:"), F.concat(body, F.lit(vowels[0]))).when(part.startswith("m:"), F.concat(body, _pick(consonants, draw(F.lit(14))))).otherwise(body)
+        return F.when(gender == "f", F.concat(body, F.lit(vowels[0]))).when(gender == "m", F.concat(body, _pick(consonants, draw(F.lit(14))))).otherwise(body)
 
     person = F.when(word.rlike(r"\p{IsCyrillic}"), name(*SCRIPTS["cyrillic"])).otherwise(name(*SCRIPTS["latin"]))
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "number", number).otherwise(F.concat(F.substring(part, 1, 2), person))
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "number", number).otherwise(person)
 
 
 def draw_surrogates(parts: DataFrame, secret: str) -> DataFrame:
-    """One surrogate for each distinct (kind, part): (kind, part, surrogate), no two alike and none a real part."""
+    """One surrogate for each row (kind, part, gender): (kind, part, surrogate), no two alike and none a real part."""
     left, taken = parts, None
     for attempt in range(MAX_DRAWS):
-        drawn = left.withColumn("surrogate", _draw(secret, F.col("kind"), F.col("part"), attempt))
+        drawn = left.withColumn("surrogate", _draw(secret, F.col("kind"), F.col("part"), F.col("gender"), attempt))
         first = drawn.groupBy("kind", "surrogate").agg(F.min("part").alias("part"))
         free = first.join(parts.select("kind", F.col("part").alias("surrogate")), ["kind", "surrogate"], "left_anti")
         if taken is not None:
@@ -97,20 +108,32 @@ def draw_surrogates(parts: DataFrame, secret: str) -> DataFrame:
     raise ValueError("the corpus has more numbers of one format than that format can tell apart")
 
 
+def _cased(like: Column, name: Column) -> Column:
+    """A name in capitals if ``like`` is, else with a capital first."""
+    return F.when(like == F.upper(like), F.upper(name)).otherwise(F.initcap(name))
+
+
 def _render(value: Column, kind: Column, surrogates: Column) -> Column:
-    """Write surrogates the way the value was written: its capitals, separators and title."""
+    """What to write for a value, with its capitals, separators and title, and for each lower-case word of a name: an array of (value, written)."""
     one = surrogates[0]
     behind = lambda i: F.length(F.regexp_replace(F.substring(value, i + 1, F.lit(1 << 20)), r"\D", ""))  # digits from here on
     digit = lambda c, i: F.when(c.rlike("[0-9]") & (behind(i) <= F.length(one)), F.substring(one, -behind(i), F.lit(1))).otherwise(c)
     number = F.array_join(F.transform(F.split(value, ""), digit), "")
     title = F.regexp_extract(value, r"^\S+ ", 0)
-    person = F.concat(title, F.array_join(F.transform(surrogates, lambda s: F.initcap(F.substring(s, 3, 1 << 20))), " "))
+    words = F.split(F.regexp_replace(value, r"^\S+ ", ""), " ")
+    person = F.concat(title, F.array_join(F.zip_with(words, surrogates, _cased), " "))
     address = F.when(value == F.upper(value), F.upper(one)).otherwise(one)
-    return F.when(kind == "number", number).when(kind == "person", person).otherwise(address)
+    entry = lambda v, w: F.struct(v.alias("value"), w.alias("written"))
+    whole = F.array(entry(value, F.when(kind == "number", number).when(kind == "person", person).otherwise(address)))
+    return F.when(kind == "person", F.concat(whole, F.zip_with(F.transform(words, F.lower), surrogates, entry))).otherwise(whole)
 
 
 def replace_pii(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text", replaced: str = "replaced") -> DataFrame:
-    """Replace e-mail and IP addresses, phone, card and social security numbers and titled names in every whole text.
+    """Replace e-mail and IP addresses, phone, card and social security numbers and names in every whole text.
+
+    A name is known by a title before it, and is then replaced in the whole document. A word has the same surrogate
+    under every title and as first or last name. Phone numbers are found with a country code and in the usual
+    forms of the United States, Germany, France and Spain.
 
     All rows and columns come back; ``replaced``, which takes the place of a column of that name, counts the
     mentions. The same ``secret`` gives the same surrogates for the same corpus. A NULL text stays NULL; texts
@@ -123,22 +146,27 @@ def replace_pii(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "
                                 .filter(F.size("values") > 0).distinct(), "found")
     mentions = found.select("key", "mark", F.explode(F.array_distinct("values")).alias("value"))
     values = mentions.select("value").distinct().withColumn("kind", _kind(F.col("value"))).filter("kind is not null")
-    values = storage.materialize(values.select("value", "kind", F.posexplode(_parts(F.col("value"), F.col("kind"))).alias("place", "part")), "values")
-    surrogates = draw_surrogates(values.select("kind", "part").distinct(), secret)
+    values = storage.materialize(values.select("value", "kind", F.posexplode(_parts(F.col("value"), F.col("kind"))).alias("place", "own"))
+                                 .select("value", "kind", "place", "own.*"), "values")
+    # A first name seen with titles of both genders has none.
+    gender = F.when(F.min("gender") == F.max("gender"), F.min("gender"))
+    surrogates = draw_surrogates(storage.materialize(values.groupBy("kind", "part").agg(gender.alias("gender")), "parts"), secret)
     named = values.join(surrogates, ["kind", "part"]).groupBy("value", "kind").agg(
         F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("parts"))
-    written = storage.materialize(named.select("value", _render(F.col("value"), F.col("kind"), F.col("parts.surrogate")).alias("written")), "written")
-    per_text = mentions.join(written, "value").groupBy("key", "mark").agg(F.map_from_entries(F.collect_list(F.struct("value", "written"))).alias("written"))
+    written = storage.materialize(named.select("value", _render(F.col("value"), F.col("kind"), F.col("parts.surrogate")).alias("entries")), "written")
+    per_text = mentions.join(written, "value").groupBy("key", "mark").agg(
+        F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("entries")))).alias("written"))
     rows = docs.select(F.struct("*").alias("row"), *mark, body.alias("body"))
     joined = rows.join(per_text.withColumnsRenamed({"key": "its_key", "mark": "its_mark"}),
                        F.col("key").eqNullSafe(F.col("its_key")) & F.col("mark").eqNullSafe(F.col("its_mark")), "left")
-    values = F.regexp_extract_all("body", F.lit(ANY), F.lit(0))
-    hits = F.transform(values, lambda v: F.coalesce(F.element_at("written", v), v))
-    pieces = F.zip_with(F.split("body", ANY, -1), hits, lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit(""))))
-    new = F.when(F.col("written").isNull(), F.col("body")).otherwise(F.array_join(pieces, ""))
-    count = F.when(F.col("written").isNull(), 0).otherwise(F.size(F.filter(values, lambda v: F.map_contains_key("written", v))))
+    written = lambda v: F.coalesce(F.element_at("written", v), _cased(v, F.element_at("written", F.lower(v))))
+    values = F.when(F.col("written").isNotNull(), F.regexp_extract_all("body", F.lit(ANY_OR_NAME), F.lit(0)))
+    hits = joined.select("row", "body", F.transform(values, lambda v: F.struct(v.alias("value"), written(v).alias("written"))).alias("hits"))
+    pieces = F.zip_with(F.split("body", ANY_OR_NAME, -1), "hits", lambda gap, hit: F.concat(gap, F.coalesce(hit.written, hit.value, F.lit(""))))
+    new = F.when(F.col("hits").isNull(), F.col("body")).otherwise(F.array_join(pieces, ""))
+    count = F.when(F.col("hits").isNull(), 0).otherwise(F.size(F.filter("hits", lambda h: h.written.isNotNull())))
     columns = [new.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
-    return joined.select(*columns, count.alias(replaced))
+    return hits.select(*columns, count.alias(replaced))
 
 
 def documents_without_pii(spark: SparkSession, data_dir: str, secret: str = "change-me") -> DataFrame:
