@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.llm import decontamination, line_dedup, sentencepiece_codec, simhash_dedup, site_quality
@@ -30,17 +30,29 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def document_mark() -> Column:
+    """Tells documents apart by id and text, also where ids are missing or repeated; equal rows share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates; documents without an id stay."""
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=4, max_bits=4)
-    later = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates, and one of several equal rows."""
+    marked = docs.select(document_mark().alias("mark"), "doc_id", "text")
+    groups = storage.materialize(simhash_dedup.near_duplicates(marked, shingle_words=4, max_bits=4, key="mark"), "groups")
+    members = marked.select("mark", "doc_id").join(groups.select("mark", "component_id").distinct(), "mark")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark")).alias("first"))
+    later = groups.join(first.select(F.col("first.mark").alias("mark")), "mark", "left_anti").select(F.col("mark").alias("later_mark")).distinct()
+    kept = docs.join(later, document_mark() == F.col("later_mark"), "left_anti")
+    repeated = groups.groupBy(F.col("mark").alias("repeated_mark")).count().filter("count > 1").select("repeated_mark")
+    is_repeated = document_mark() == F.col("repeated_mark")
+    return kept.join(repeated, is_repeated, "left_anti").union(kept.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontamination.benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item of 20 characters or more."""
+    marked = docs.select(document_mark().alias("mark"), "text")
+    found = decontamination.benchmark_matches(marked, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="mark", min_chars=20)
+    return docs.join(found.select(F.col("mark").alias("found_mark")).distinct(), document_mark() == F.col("found_mark"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
