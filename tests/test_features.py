@@ -2,6 +2,8 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from topicloom.operators import features as ft
 
 DOCS = [
@@ -47,3 +49,24 @@ def test_tfidf_matches_brute_force(spark):
     assert got.keys() == want.keys()
     for k in want:
         assert abs(got[k] - want[k]) < 1e-12
+
+
+def _plan(df, capsys) -> str:
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_terms_are_counted_and_weighted_where_the_document_lies(spark, capsys):
+    docs = spark.createDataFrame(DOCS, "doc_id long, lemmatized_text string")
+    terms = ft.ngram_terms(docs)
+    vocab = spark.createDataFrame([("дом", 0, 4, 1.5), ("кот", 1, 4, 1.0)], "term string, idx int, df long, idf double")
+    assert "Exchange" not in _plan(ft.term_counts(terms), capsys)
+    assert "Exchange" not in _plan(ft.tfidf_transform(terms, vocab), capsys)
+    counts = {(r.doc_id, r.term): r.n for r in ft.term_counts(terms).collect()}
+    assert counts == {(d, t): n for d, text in DOCS for t, n in Counter(_terms(text)).items()}
+
+
+def test_long_documents_stand_alone_in_slices():
+    batch = pa.RecordBatch.from_pydict({"tokens": [["a"] * n for n in (3, 0, 9, 1, 1)]})
+    parts = [p.column("tokens").to_pylist() for p in ft.list_slices(batch.slice(1), "tokens", 4)]
+    assert [[len(t) for t in p] for p in parts] == [[0, 9], [1, 1]]

@@ -135,11 +135,9 @@ def suggest_rubric_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rubric, the topic most of its articles' texts are classified as,
     beside the topic it is mapped to. Texts without a known term do not vote."""
     f = modelling.tfidf_features(spark, data_dir)
-    clean = f.corpora.clean
-    weights = storage.materialize(ft.tfidf_transform(ft.ngram_terms(clean), f.vocab, modelling.MAX_FEATURES))
-    coef = storage.materialize(sc.centroid_model(f.weights, f.train), "coefficients")
-    voters = weights.select("doc_id").distinct()
-    scores = sc.linear_scores(weights, coef, voters, sc.class_labels(f.train), modelling.MAX_FEATURES)
+    vectors = ft.tfidf_vectors(ft.ngram_terms(f.corpora.clean), f.vocab, modelling.MAX_FEATURES)
+    voters = vectors.where(F.size("idx") > 0)
+    scores = sc.linear_scores(voters, modelling.fit_centroids(f), sc.class_labels(f.train), modelling.MAX_FEATURES)
     votes = scores.select("doc_id", sc.argmax_label("scores").alias("label"))
     rubrics = corpus.archive(spark, data_dir).select(F.col("id").alias("doc_id"), tx.normalize_rubric("category").alias("rubric"))
     counts = rubrics.join(votes, "doc_id", "left").groupBy("rubric", "label").agg(F.count(F.lit(1)).alias("n"))

@@ -77,8 +77,8 @@ def score_with_linear(spark: SparkSession, path: str, docs: DataFrame, text: str
     """Score ``docs`` (doc_id and ``text``) with the linear model saved at ``path``:
     doc_id, prediction, topic, confidence."""
     m = {part: spark.read.parquet(f"{path}/{part}") for part in MODEL_PARTS}
-    w = ft.tfidf_transform(ft.ngram_terms(docs, text=text), m["vocabulary"], modelling.MAX_FEATURES)
-    scores = sc.linear_scores(w, m["coefficients"], docs, sc.class_labels(m["train_labels"]), modelling.MAX_FEATURES)
+    vectors = ft.tfidf_vectors(ft.ngram_terms(docs, text=text), m["vocabulary"], modelling.MAX_FEATURES)
+    scores = sc.linear_scores(vectors, m["coefficients"], sc.class_labels(m["train_labels"]), modelling.MAX_FEATURES)
     return modelling.with_topic(scores, m["label_map"])
 
 
@@ -116,7 +116,7 @@ def score_with_model(spark: SparkSession, root: str, name: str, docs: DataFrame,
 def save_centroid_model(spark: SparkSession, data_dir: str, root: str, name: str = "centroid") -> modelling.TfidfFeatures:
     """Fit and save the centroid model; returns the features it was fitted on."""
     f = modelling.tfidf_features(spark, data_dir)
-    save_linear_model(spark, f, sc.centroid_model(f.weights, f.train), root, name)
+    save_linear_model(spark, f, modelling.fit_centroids(f), root, name)
     return f
 
 
