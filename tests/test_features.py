@@ -70,3 +70,12 @@ def test_long_documents_stand_alone_in_slices():
     batch = pa.RecordBatch.from_pydict({"tokens": [["a"] * n for n in (3, 0, 9, 1, 1)]})
     parts = [p.column("tokens").to_pylist() for p in ft.list_slices(batch.slice(1), "tokens", 4)]
     assert [[len(t) for t in p] for p in parts] == [[0, 9], [1, 1]]
+
+
+def test_documents_are_pooled_without_copying_vectors_between_tasks(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b zz"), (2, None)], "doc_id long, lemmatized_text string")
+    emb = spark.createDataFrame([(0, "<PAD>", [1.0, 0.0]), (1, "<UNK>", [0.0, 8.0]), (2, "a", [2.0, 2.0]), (3, "b", [4.0, 0.0])],
+                                "idx int, word string, vector array<float>")
+    pooled = ft.mean_pool(ft.encode_sequences(docs, emb, max_len=4), emb, 2, 4)
+    assert "Exchange" not in _plan(pooled, capsys)
+    assert {r.doc_id: r.pooled for r in pooled.collect()} == {1: [1.75, 2.5], 2: [1.0, 0.0]}
