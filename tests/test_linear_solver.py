@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -89,3 +91,20 @@ def test_sparse_rows_keep_documents_without_terms(spark):
     docs = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, label int")
     got = sorted((r["label"], r["idx"], r["val"]) for r in ls.sparse_rows(weights, docs).collect())
     assert got == [(0, [0, 2], [0.6, 0.8]), (1, [], []), (1, [1], [1.0])]
+
+
+def test_products_of_sparse_rows_take_little_memory():
+    """A thousand long rows against a hundred classes need no table of cells by classes."""
+    rng = np.random.default_rng(5)
+    sizes, width, classes = np.full(1000, 100), 500, 100
+    cols, vals = rng.integers(0, width, sizes.sum()), rng.random(sizes.sum())
+    rows, w, r = ls.SparseRows(sizes, cols, vals, width), rng.random((width + 1, classes)), rng.random((1000, classes))
+    dense = np.zeros((1000, width + 1))
+    np.add.at(dense, (np.repeat(np.arange(1000), sizes), cols), vals)
+    dense[:, -1] = 1
+    tracemalloc.start()
+    forth, back = rows.times(w), rows.transposed_times(r)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(forth, dense @ w) and np.allclose(back, dense.T @ r)
+    assert peak < sizes.sum() * classes * 8 / 4
