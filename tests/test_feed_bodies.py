@@ -58,3 +58,14 @@ def test_row_numbers_have_no_gaps(spark):
     rows = spark.range(5000).withColumn("k", F.xxhash64("id")).repartition(40)
     got = with_row_number(rows, ["k"], "n", num_partitions=23).orderBy("k").collect()
     assert [r.n for r in got] == list(range(1, 5001))
+
+
+def test_filter_on_status_decodes_bodies_once_more_at_most(spark, capsys):
+    bodies = fd.classify_bodies(_polls(spark, []))
+
+    def decodings(rows):
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out.count("encoding")
+
+    assert 0 < decodings(bodies.where("body_status = 'ok'")) <= 2 * decodings(bodies)
