@@ -86,6 +86,21 @@ def test_cross_validation_equals_separate_full_fits(spark):
     assert len(few) == 30 and all(0 <= r.macro_f1 <= 1 for r in few)
 
 
+def test_large_cross_validation_uses_every_row(spark):
+    rng = np.random.default_rng(11)
+    n, d, grid = 240, 10, [0.05, 2.0]
+    y, fold = rng.integers(0, 3, n) * 2, np.arange(n) % 5
+    y[7] = 5  # a class that only one fold has
+    x = rng.random((n, d)) * (rng.random((n, d)) < 0.5)
+    x[np.arange(n), y] += 0.5
+    rows = spark.createDataFrame([(int(t), int(f), np.nonzero(r)[0].tolist(), r[np.nonzero(r)].tolist()) for t, f, r in zip(y, fold, x)],
+                                 "label int, fold int, idx array<int>, val array<double>")
+    for loss in ("logistic", "squared_hinge"):
+        whole, dealt = ({(r.balanced, r.fold, r.c): r.macro_f1 for r in tuning.cross_validate(rows, grid, loss, d, (False, True), max_rows=m).collect()}
+                        for m in (n, n - 1))
+        assert len(whole) == 20 and dealt == pytest.approx(whole)
+
+
 def test_sparse_rows_keep_documents_without_terms(spark):
     weights = spark.createDataFrame([(1, 0, 0.6), (1, 2, 0.8), (3, 1, 1.0)], "doc_id long, idx int, weight double")
     docs = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, label int")
