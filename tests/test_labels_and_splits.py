@@ -89,3 +89,33 @@ def test_lemmatize_keeps_positions_with_small_and_restricted_dictionaries(spark)
         got = {r[0]: r[1] for r in cp.lemmatize(docs, "doc_id", "tokens", dictionary, "lemmas",
                                                 max_broadcast=bound).collect()}
         assert got == want
+
+
+def test_texts_are_lemmatised_where_they_lie(spark, capsys):
+    from topicloom.operators import corpus as cp
+
+    dictionary = cp.lemma_dictionary(spark.createDataFrame([("кошки", "кошка"), ("были", "быть")], "form string, lemma string"))
+    docs = spark.createDataFrame([(1, "Кошки были и кошки, дома"), (2, None), (2, "и")], "doc_id long, t string")
+    got = cp.preprocess(docs, "doc_id", dictionary, ["и", "быть"], F.col("t"))
+    got.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(map(tuple, got.collect())) == [(1, "кошка кошка дома"), (2, ""), (2, "")]
+
+
+def test_dropped_articles_stay_in_the_clean_corpus_without_a_label(spark, tmp_path):
+    from topicloom.plans import labelling
+
+    tables = {
+        "news_archive": ([(1, "суд", "мир"), (2, "суд", "реклама"), (3, "кино", "Мир"), (4, "суд", None)], "id long, title string, category string"),
+        "rubric_topics": ([("мир", "В мире"), ("реклама", "Прочее")], "rubric string, topic string"),
+        "rubric_blocklist": ([("реклама",)], "rubric string"),
+        "keyword_rules": ([(0, "Право", ["СУД"])], "rule_pos int, topic string, keywords array<string>"),
+        "lemma_forms": ([("а", "а")], "form string, lemma string"),
+        "extra_stopwords": ([("но",)], "word string")}
+    for name, (rows, schema) in tables.items():
+        df = spark.createDataFrame(rows, schema)
+        df = df.withColumn("description", F.lit("")) if name == "news_archive" else df
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    c = labelling.build_corpora(spark, str(tmp_path))
+    assert sorted(r.doc_id for r in c.clean.collect()) == [1, 2, 3, 4]
+    assert sorted((r.doc_id, r.category_clean, r.label) for r in c.labelled.collect()) == [(1, "Право", 0), (3, "В мире", 1)]
