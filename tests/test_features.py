@@ -79,3 +79,13 @@ def test_documents_are_pooled_without_copying_vectors_between_tasks(spark, capsy
     pooled = ft.mean_pool(ft.encode_sequences(docs, emb, max_len=4), emb, 2, 4)
     assert "Exchange" not in _plan(pooled, capsys)
     assert {r.doc_id: r.pooled for r in pooled.collect()} == {1: [1.75, 2.5], 2: [1.0, 0.0]}
+
+
+def test_labels_travel_with_the_pooled_vectors(spark, capsys):
+    from topicloom.plans import training
+
+    docs = spark.createDataFrame([(1, "a b", 0.0, "train"), (2, None, 1.0, "val")], "doc_id long, lemmatized_text string, label double, split string")
+    emb = spark.createDataFrame([(0, "<PAD>", [0.0]), (1, "<UNK>", [8.0]), (2, "a", [200.0])], "idx int, word string, vector array<float>")
+    pooled = training.pooled_vectors(docs, emb, keep=("label", "split"))
+    assert "Exchange" not in _plan(pooled, capsys)
+    assert sorted((r.doc_id, r.label, r.split, r.features[0]) for r in pooled.collect()) == [(1, 0.0, "train", 1.04), (2, 1.0, "val", 0.0)]
