@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -129,3 +130,29 @@ def test_search_equals_brute_force(spark):
         want = [s for s in all_scores[:5] if s > 0]
         assert [s for _, s in got.get(q, [])] == pytest.approx(want, rel=1e-4)
         assert all(score(counts[d]) == pytest.approx(s, rel=1e-4) for d, s in got.get(q, []))
+
+
+def test_search_of_a_shard_takes_few_steps_however_many_terms_a_query_has():
+    rng = np.random.default_rng(3)
+    n, vocabulary = 600, 3_000
+    held = [np.unique(np.concatenate([rng.choice(vocabulary, 40), np.arange(20)])) for _ in range(n)]
+    impacts = [rng.uniform(0.1, 2, len(t)).astype(np.float32) for t in held]
+    shard = bm25_search.Shard([(np.arange(n), np.concatenate(held), np.array([len(t) for t in held]), np.concatenate(impacts))])
+    terms, weights = np.arange(vocabulary), rng.uniform(1, 5, vocabulary).astype(np.float32).astype(float)
+
+    steps = []
+
+    def follow(frame, event, _):
+        if frame.f_code.co_name == "search":
+            steps.append(event)
+            return follow
+
+    sys.settrace(follow)
+    try:
+        keys, scores = shard.search(terms, weights, 10)
+    finally:
+        sys.settrace(None)
+    want = np.array([weights[t] @ i for t, i in zip(held, impacts)])
+    assert keys.tolist() == np.argsort(-want)[:10].tolist()
+    assert scores == pytest.approx(np.sort(want)[::-1][:10], rel=1e-6)
+    assert len(steps) < 100

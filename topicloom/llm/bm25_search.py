@@ -4,7 +4,7 @@ Documents are dealt into shards. Each shard keeps the postings of every term in
 order, those of frequent terms in blocks with the largest impact of each. Queries carry term weights from the whole corpus,
 so scores from all shards compare and the best k of the shards' best k are the best k of all.
 
-Within a shard the short postings of a query's rare terms are read first. As in WAND, a document whose
+Within a shard the short postings of a query's rare terms are added up first. As in WAND, a document whose
 terms can't lift it over the k-th best score is never scored in full: the block maxima of the frequent terms
 bound what they can add, the most promising documents set the score to beat, and only
 documents whose bound reaches it are completed.
@@ -53,27 +53,35 @@ class Shard:
         inside = np.repeat(frequent, sizes)
         blocks = -(-len(keys) // BLOCK)
         self.keys, self.frequent = keys, own[frequent]
-        self.rows = np.zeros((len(self.frequent), blocks * BLOCK), np.float32)
-        self.rows[np.repeat(np.arange(len(self.frequent)), sizes[frequent]), docs[inside]] = impacts[inside]
-        self.block_max = self.rows.reshape(len(self.frequent), blocks, BLOCK).max(2, initial=0)
+        self.rows = np.zeros((blocks * BLOCK, len(self.frequent)), np.float32)
+        self.rows[docs[inside], np.repeat(np.arange(len(self.frequent)), sizes[frequent])] = impacts[inside]
+        self.block_max = self.rows.reshape(blocks, BLOCK, len(self.frequent)).max(1, initial=0)
+        self.space = np.empty_like(self.rows)  # for the rows of one query's candidates: new memory for each would take longer than scoring them
         self.rare, self.docs, self.impacts = own[~frequent], docs[~inside], impacts[~inside]
         self.starts = np.concatenate([[0], np.cumsum(sizes[~frequent])])
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys and scores of the best k documents that share a term with the query; ties go to the smaller key."""
-        scores = np.zeros(self.rows.shape[1])
         at, known = _places(self.rare, terms)
-        for t, w in zip(at[known].tolist(), weights[known].tolist()):
-            a, b = self.starts[t], self.starts[t + 1]
-            scores[self.docs[a:b]] += w * self.impacts[a:b]
+        starts, sizes = self.starts[at[known]], self.starts[at[known] + 1] - self.starts[at[known]]
+        # The postings of all rare terms are added up together: most are short, and a step for each would cost more than its work.
+        taken = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        added = np.repeat(weights[known].astype(np.float32), sizes) * self.impacts[taken]
+        scores = np.bincount(self.docs[taken], added, len(self.rows))
         at, known = _places(self.frequent, terms)
-        rows, weights = at[known], weights[known]
+        asked = np.zeros(len(self.frequent))
+        asked[at[known]] = weights[known]
         # No document can score more than this; those that promise most set the score to beat.
-        upper = (scores.reshape(-1, BLOCK) + (weights @ self.block_max[rows])[:, None]).ravel() * (1 + 1e-6)
-        full = lambda found: scores[found] + weights @ self.rows[np.ix_(rows, found)]
+        upper = (scores.reshape(-1, BLOCK) + (self.block_max @ asked)[:, None]).ravel() * (1 + 1e-6)
+        full = lambda found: scores[found] + self.rows[found] @ asked
         first = np.argpartition(-upper, min(4 * k, len(upper) - 1))[: 4 * k]
         least = np.sort(full(first))[-k] if len(first) >= k else 0.0
         found = np.flatnonzero(upper[: len(self.keys)] >= least)
+        if len(found) > k:
+            # Single precision tells most of them from the best; what it can't tell apart is scored in full.
+            rows = np.take(self.rows, found, 0, self.space[: len(found)], "clip")
+            near, slack = scores[found] + rows @ asked.astype(np.float32), 1e-6 + len(asked) * np.finfo(np.float32).eps
+            found = found[near * (1 + slack) >= np.partition(near, -k)[-k] * (1 - slack)]
         total = full(found)
         found, total = found[total > 0], total[total > 0]
         best = np.lexsort((self.keys[found], -np.round(total, 9)))[:k]
