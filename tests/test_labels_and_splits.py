@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators import labels as lb
 from topicloom.operators import sampling as sp
+from topicloom.operators.sequence import rank_within_groups
 
 
 def test_keyword_rules_last_match_wins_and_null_never_matches(spark):
@@ -119,3 +120,13 @@ def test_dropped_articles_stay_in_the_clean_corpus_without_a_label(spark, tmp_pa
     c = labelling.build_corpora(spark, str(tmp_path))
     assert sorted(r.doc_id for r in c.clean.collect()) == [1, 2, 3, 4]
     assert sorted((r.doc_id, r.category_clean, r.label) for r in c.labelled.collect()) == [(1, "Право", 0), (3, "В мире", 1)]
+
+
+def test_ranks_of_a_large_table_are_given_in_many_small_tasks(spark):
+    rows = spark.range(2_000).select("id", (F.col("id") % 2).alias("label"), F.md5(F.col("id").cast("string")).alias("h"))
+    ranked = rank_within_groups(rows, "label", "h", "id", "rank", rows_per_task=20)
+    got = ranked.select("id", "label", "h", "rank", F.spark_partition_id().alias("task")).collect()
+    for label in (0, 1):
+        mine = sorted((r for r in got if r.label == label), key=lambda r: r.h)
+        assert [r.rank for r in mine] == list(range(1, 1_001))
+    assert max(Counter(r.task for r in got).values()) < 100
